@@ -27,3 +27,9 @@ def year_month(d: Column) -> Column:
 def iso_day_of_week(d: Column) -> Column:
     """1 = Monday to 7 = Sunday."""
     return (F.weekday(d) + 1).cast("int")
+
+
+def year_month_of_key(key):
+    """Month label ``yyyy-MM`` of a ``yyyymmdd`` calendar key."""
+    text = key.cast("string")
+    return F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2))

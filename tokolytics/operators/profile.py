@@ -22,7 +22,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.col(c).cast("string").alias("value"))
         for i, c in enumerate(cols)])).alias("p")).select("p.position", "p.value")
-    distinct = (pairs.where(F.col("value").isNotNull()).groupBy("position", "value").agg()
+    distinct = (pairs.where(F.col("value").isNotNull()).distinct()
                 .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
     meta = df.sparkSession.createDataFrame(
         [(i + 1, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],

@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some queries return, used to test the Spark jobs.
+
+Each statement reads the source tables registered as views under their own names
+(``order_exports``, ``payment_aliases``, ...).
+"""
+
+ORACLE_SQL: dict[str, str] = {}
