@@ -21,40 +21,40 @@ from tokolytics.plans import region as R
 from tokolytics.plans import shipping as S
 from tokolytics.plans import status as ST
 from tokolytics.plans import writeup as W
-from tokolytics.plans.context import OrderData
+from tokolytics.plans.context import order_data
 from tokolytics.session import output_root
 from tokolytics.streaming.order_stream import STREAM_COLUMNS, read_stream_table, start_order_stream
 
 
 def _model(spark: SparkSession, source_dir: str):
-    return OrderData(spark, source_dir).model
+    return order_data(spark, source_dir).model
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return OrderData(spark, source_dir).raw
+    return order_data(spark, source_dir).raw
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return OrderData(spark, source_dir).clean
+    return order_data(spark, source_dir).clean
 
 
 # ---- load, clean, stream ---------------------------------------------------------
 
 def load_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw export as text, every delivered row, into the raw order table."""
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     return PL.load_raw(data, PL.store_for(spark, source_dir))
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the typed, normalised, flagged clean order table."""
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     return PL.write_clean(data, PL.store_for(spark, source_dir))
 
 
 def stream_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the export stream over everything available and return the maintained table."""
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     root = output_root(spark, source_dir)
     table = f"{root}/stream/clean_orders"
     checkpoint = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
@@ -116,7 +116,7 @@ def province_value_counts(spark, source_dir):
 
 
 def validate_clean_orders(spark, source_dir):
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     return K.validate_clean_orders(data.raw, data.clean)
 
 

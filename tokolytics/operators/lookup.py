@@ -20,12 +20,20 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
+def checked_size(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Cache ``df`` and report whether it holds at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large frame stays cheap.
+    """
     limit = max_rows if max_rows is not None else max_broadcast_rows(df)
     cached = df.cache()
-    rows = cached.limit(limit + 1).count()
-    return F.broadcast(cached) if rows <= limit else cached
+    return cached, cached.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
+    cached, small = checked_size(df, max_rows)
+    return F.broadcast(cached) if small else cached
 
 
 def lookup(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "left",

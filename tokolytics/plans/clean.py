@@ -26,7 +26,7 @@ CLEAN_COLUMNS = [
 
 
 def payment_method_map(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Canonical method per distinct raw payment text that an alias knows.
+    """Canonical method per distinct payment text (``metode_pembayaran``) that an alias knows.
 
     The lowest ``alias_id`` whose ``alias_text`` equals the text (the lower-cased text
     where ``ignore_case``) wins.  Returns ``(_raw_method, _method)``.
@@ -41,14 +41,19 @@ def normalise_status(raw_status):
     return F.when(raw_status.startswith(L.RETURN_WINDOW_PREFIX), F.lit(L.RETURN_WINDOW)).otherwise(raw_status)
 
 
-def clean_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame, aliases: DataFrame, method_map: DataFrame | None = None) -> DataFrame:
     """Raw rows typed and normalised, repeats still present (a narrow stage).
 
     Every value depends on its own row only, so distinct values of any clean column
-    can be taken from here without first removing repeats.
+    can be taken from here without first removing repeats.  ``method_map`` is the
+    resolved ``(_raw_method, _method)`` map when already known (it is small and
+    broadcast); otherwise it is resolved from the raw texts.
     """
-    mapped = lookup(raw, payment_method_map(raw, aliases),
-                    on=raw["metode_pembayaran"] == F.col("_raw_method"))
+    if method_map is None:
+        mapped = lookup(raw, payment_method_map(raw, aliases),
+                        on=raw["metode_pembayaran"] == F.col("_raw_method"))
+    else:
+        mapped = raw.join(method_map, raw["metode_pembayaran"] == F.col("_raw_method"), "left")
     created = parse_created_at(F.col("waktu_pesanan_dibuat"))
     method = (F.when(F.col("metode_pembayaran").isNull(), F.lit(L.UNKNOWN_METHOD))
               .otherwise(F.coalesce(F.col("_method"), F.col("metode_pembayaran"))))
@@ -79,11 +84,16 @@ def clean_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per order_id.
+def one_per_order(rows: DataFrame) -> DataFrame:
+    """One row per order_id (rows sharing an order_id are copies).
 
-    Rows sharing an order_id are copies, so removing repeated typed rows leaves one
-    per order.  This is the one shuffle of the job; repeats fold in the partial
-    aggregation before it, and the typed row is narrower than the raw text row.
+    This is the one shuffle of cleaning.  Keyed on order_id alone, so a query that
+    reads a few clean columns shuffles only those (unused columns are pruned out of
+    the deduplication), and repeats fold map-side before the shuffle.
     """
-    return clean_rows(raw, aliases).distinct()
+    return rows.dropDuplicates(["order_id"])
+
+
+def clean_orders(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The clean order table from the raw export and the payment aliases."""
+    return one_per_order(clean_rows(raw, aliases))

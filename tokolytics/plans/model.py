@@ -20,8 +20,9 @@ from tokolytics.functions.metrics import status_group
 from tokolytics.functions.text import list_items, normalise_city
 from tokolytics.operators.calendar import day_series
 from tokolytics.operators.keys import with_surrogate_key
-from tokolytics.operators.lookup import bounded_broadcast, lookup
+from tokolytics.operators.lookup import checked_size
 from tokolytics.operators.rules import match_like_rules, match_prefix_rules
+from tokolytics.plans.inventory import days, value_inventory, values
 from tokolytics.sources.exports import RuleTables
 
 FACT_COLUMNS = [
@@ -61,31 +62,50 @@ def cancel_detail(text):
 class OrderModel:
     """Lazily built star schema over clean orders.
 
-    ``rows`` are clean rows before repeats are removed (for distinct values) and
-    ``orders`` the clean orders, one per order_id.
+    ``clean`` holds one row per order.  ``inventory`` holds the distinct dimension
+    values (see ``tokolytics.plans.inventory``); by default it is gathered from
+    ``clean`` in one pass.
     """
 
-    def __init__(self, rows: DataFrame, orders: DataFrame, rules: RuleTables):
-        self.rows = rows
-        self.clean = orders
+    def __init__(self, clean: DataFrame, rules: RuleTables, inventory: DataFrame | None = None):
+        self.clean = clean
         self.rules = rules
+        self._inventory = inventory
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        inv = self._inventory
+        if inv is None:
+            inv = value_inventory(self.clean, F.col("status_pesanan"), F.col("metode_pembayaran"), "method",
+                                  F.col("order_date_clean"))
+        checked, self.small_dimensions = checked_size(inv)
+        return checked
+
+    def _dimension(self, df: DataFrame) -> DataFrame:
+        """A dimension derived from the checked inventory: broadcast when the inventory is.
+
+        Every dimension has at most as many rows as the inventory, so the inventory's
+        checked size bounds it.
+        """
+        return F.broadcast(df) if self.small_dimensions else df
 
     # ---- dimensions -------------------------------------------------------------
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        days = day_series(self.rows, "order_date_clean", "full_date")
-        months_with_orders = (self.rows.where(F.col("order_date_clean").isNotNull())
-                              .select(year_month(F.col("order_date_clean")).alias("year_month"))
-                              .distinct().withColumn("_has_orders", F.lit(True)))
+        dates = days(self.inventory)
+        span = day_series(dates, "order_date_clean", "full_date")
+        months_with_orders = dates.select(year_month(F.col("order_date_clean")).alias("year_month")).distinct() \
+            .withColumn("_has_orders", F.lit(True))
         d = F.col("full_date")
-        cal = days.select(
+        cal = span.select(
             date_key(d).alias("date_key"), d,
             F.year(d).alias("year_num"), F.quarter(d).alias("quarter_num"), F.month(d).alias("month_num"),
             year_month(d).alias("year_month"), F.date_format(d, "MMMM").alias("month_name"),
             F.dayofmonth(d).alias("day_of_month"), iso_day_of_week(d).alias("iso_day_of_week"),
             F.date_format(d, "EEEE").alias("day_name"), (iso_day_of_week(d) >= 6).alias("is_weekend"))
-        flagged = lookup(cal, months_with_orders, on="year_month")
+        flagged = cal.join(F.broadcast(months_with_orders) if self.small_dimensions else months_with_orders,
+                           "year_month", "left")
         return flagged.select(
             "date_key", "full_date", "year_num", "quarter_num", "month_num", "year_month", "month_name",
             "day_of_month", "iso_day_of_week", "day_name", "is_weekend",
@@ -93,16 +113,16 @@ class OrderModel:
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        values = self.rows.select("status_pesanan").where(F.col("status_pesanan").isNotNull()).distinct()
-        keyed = with_surrogate_key(values, "status_key", ["status_pesanan"])
-        return bounded_broadcast(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
+        v = values(self.inventory, "status", "status_pesanan").where(F.col("status_pesanan").isNotNull())
+        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"])
+        return self._dimension(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
 
     @cached_property
     def dim_cancellation_reason(self) -> DataFrame:
-        values = self.rows.select("alasan_pembatalan").distinct()
         text = F.col("alasan_pembatalan")
-        parsed = values.select("alasan_pembatalan", cancel_actor(text).alias("cancel_actor"),
-                               cancel_detail(text).alias("cancel_reason_detail"))
+        parsed = values(self.inventory, "reason", "alasan_pembatalan").select(
+            "alasan_pembatalan", cancel_actor(text).alias("cancel_actor"),
+            cancel_detail(text).alias("cancel_reason_detail"))
         groups = match_prefix_rules(parsed.select(F.col("cancel_reason_detail").alias("_detail")), "_detail",
                                     self.rules.reason_groups, "detail_text", "match_kind", "rule_id",
                                     "cancel_reason_group")
@@ -111,31 +131,30 @@ class OrderModel:
                  .otherwise(F.coalesce(F.col("cancel_reason_group"), F.lit(L.UNMAPPED))))
         out = joined.select("alasan_pembatalan", "cancel_actor", "cancel_reason_detail",
                             group.alias("cancel_reason_group"))
-        return bounded_broadcast(with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"]))
+        return self._dimension(with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"]))
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
-        values = self.rows.select("metode_pembayaran").where(F.col("metode_pembayaran").isNotNull()).distinct()
+        v = values(self.inventory, "method", "metode_pembayaran").where(F.col("metode_pembayaran").isNotNull())
         groups = self.rules.payment_groups.select("metode_pembayaran", "payment_group")
-        mapped = values.join(groups, "metode_pembayaran", "left").select(
+        mapped = v.join(groups, "metode_pembayaran", "left").select(
             "metode_pembayaran", F.coalesce("payment_group", F.lit(L.UNMAPPED)).alias("payment_group"))
-        return bounded_broadcast(with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"]))
+        return self._dimension(with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"]))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        values = self.rows.select("provinsi", "kota_kabupaten").distinct()
-        return bounded_broadcast(with_surrogate_key(values, "location_key", ["provinsi", "kota_kabupaten"]))
+        v = values(self.inventory, "location", "provinsi", "kota_kabupaten")
+        return self._dimension(with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"]))
 
     @cached_property
     def dim_shipping(self) -> DataFrame:
-        values = self.rows.select("opsi_pengiriman").distinct()
-        return bounded_broadcast(with_surrogate_key(values, "shipping_key", ["opsi_pengiriman"]))
+        v = values(self.inventory, "shipping", "opsi_pengiriman")
+        return self._dimension(with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"]))
 
     @cached_property
     def dim_category(self) -> DataFrame:
-        names = (self.rows.select(F.explode(F.array_distinct(list_items(F.col("product_categories"))))
-                                  .alias("category_name")).distinct())
-        return bounded_broadcast(with_surrogate_key(names, "category_key", ["category_name"]))
+        v = values(self.inventory, "category", "category_name")
+        return self._dimension(with_surrogate_key(v, "category_key", ["category_name"]))
 
     # ---- bridge and fact ---------------------------------------------------------
 
@@ -163,14 +182,14 @@ class OrderModel:
             "shipping_key", "opsi_pengiriman",
             F.coalesce("_kurir", F.lit(L.NO_COURIER)).alias("kurir"),
             F.coalesce("_tier", F.lit(L.NO_TIER)).alias("tier_layanan"))
-        return bounded_broadcast(parsed)
+        return self._dimension(parsed)
 
     @cached_property
     def location_regions(self) -> DataFrame:
         """Location rows with normalised city and island region."""
         regions = self.rules.province_regions.select("provinsi", F.col("region_group").alias("_region"))
         loc = self.dim_location.join(regions, "provinsi", "left")
-        return bounded_broadcast(loc.select(
+        return self._dimension(loc.select(
             "location_key", "provinsi", "kota_kabupaten",
             normalise_city(F.col("kota_kabupaten")).alias("kota_norm"),
             F.coalesce("_region", F.lit(L.UNMAPPED)).alias("region_group")))

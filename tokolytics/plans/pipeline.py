@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
 from tokolytics.operators.lookup import bounded_broadcast
-from tokolytics.plans.context import OrderData
+from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
 from tokolytics.session import output_root
@@ -49,7 +49,7 @@ def write_clean(data: OrderData, store: TableStore) -> DataFrame:
 def model_on_clean_table(data: OrderData, store: TableStore) -> OrderModel:
     """A star-schema builder over the written clean table (lineage cut at the table)."""
     clean = write_clean(data, store)
-    return OrderModel(clean, clean, data.rules)
+    return OrderModel(clean, data.rules)
 
 
 def write_model(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
@@ -67,7 +67,7 @@ def write_model(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
 
 
 def build_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     store = store_for(spark, source_dir)
     write_model(model_on_clean_table(data, store), store)
     return _counts(store, MODEL_TABLES, "table_name")
@@ -79,7 +79,7 @@ def build_marts_tables(model: OrderModel, store: TableStore) -> dict[str, DataFr
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     store = store_for(spark, source_dir)
     build_marts_tables(model_on_clean_table(data, store), store)
     return _counts(store, MART_NAMES, "mart_name")
@@ -120,7 +120,7 @@ def reconcile_marts(model: OrderModel) -> DataFrame:
 
 def export_marts_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every mart to its own Parquet folder, read it back and compare as multisets."""
-    data = OrderData(spark, source_dir)
+    data = order_data(spark, source_dir)
     tables = store_for(spark, source_dir)
     exports = store_for(spark, source_dir, "exports")
     model = model_on_clean_table(data, tables)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for: UTC wall clock, adaptive query
 # execution (runtime coalescing of small shuffles and splitting of skewed partitions).
@@ -71,3 +72,30 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     """
     base = spark.conf.get("tokolytics.output.dir", None) or warehouse_dir(spark)
     return f"{base.rstrip('/')}/tokolytics/{dataset_tag(source_dir)}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later jobs.
+
+    With ``spark.checkpoint.dir`` set (shared storage on a cluster) the frame is
+    checkpointed there, which also cuts its lineage, so a lost executor never forces
+    a rescan of the raw export.  Without it the frame is persisted in memory and on
+    local disk; lost blocks are then recomputed from lineage.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def source_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and modification times of the files in ``folder``, hashed.
+
+    Listed through the Hadoop file system, so it works for any storage Spark reads.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    parts = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
