@@ -97,3 +97,51 @@ def one_per_order(rows: DataFrame) -> DataFrame:
 def clean_orders(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The clean order table from the raw export and the payment aliases."""
     return one_per_order(clean_rows(raw, aliases))
+
+
+# The clean order table stated in SQL (DuckDB dialect) over the raw export and the
+# payment aliases; the tests compare clean_orders and the SQL of other queries built
+# on it (see CLEAN_ORDERS_CTE) with the Spark jobs.
+CLEAN_ORDERS_SQL = """
+WITH alias_hits AS (
+    SELECT e.metode_pembayaran AS raw_method, arg_min(a.metode_pembayaran, a.alias_id) AS method
+    FROM (SELECT DISTINCT metode_pembayaran FROM order_exports WHERE metode_pembayaran IS NOT NULL) e
+    JOIN payment_aliases a
+      ON (NOT a.ignore_case AND a.alias_text = e.metode_pembayaran)
+      OR (a.ignore_case AND a.alias_text = lower(e.metode_pembayaran))
+    GROUP BY e.metode_pembayaran
+), one_row AS (
+    SELECT DISTINCT ON (order_id) * FROM order_exports
+)
+SELECT
+    o.order_id,
+    TRY_CAST(round(TRY_CAST(o.total_qty AS DOUBLE)) AS INTEGER) AS total_qty,
+    TRY_CAST(o.total_weight_gr AS DOUBLE) AS total_weight_gr,
+    TRY_CAST(round(TRY_CAST(o.total_returned_qty AS DOUBLE)) AS INTEGER) AS total_returned_qty,
+    TRY_CAST(o.total_diskon AS DOUBLE) AS total_diskon,
+    o.product_categories,
+    TRY_CAST(round(TRY_CAST(o.num_product_categories AS DOUBLE)) AS INTEGER) AS num_product_categories,
+    TRY_CAST(o.ongkir_dibayar_pembeli AS DOUBLE) AS ongkir_dibayar_pembeli,
+    TRY_CAST(o.estimasi_potongan_ongkir AS DOUBLE) AS estimasi_potongan_ongkir,
+    TRY_CAST(o.total_pembayaran AS DOUBLE) AS total_pembayaran,
+    TRY_CAST(o.perkiraan_ongkos_kirim AS DOUBLE) AS perkiraan_ongkos_kirim,
+    o.alasan_pembatalan,
+    o.opsi_pengiriman,
+    o.kota_kabupaten,
+    o.provinsi,
+    CASE WHEN starts_with(o.status_pesanan, 'Pesanan diterima, namun') THEN 'Diterima (window retur)'
+         ELSE o.status_pesanan END AS status_pesanan,
+    CASE WHEN o.metode_pembayaran IS NULL THEN 'Tidak Diketahui'
+         ELSE coalesce(h.method, o.metode_pembayaran) END AS metode_pembayaran,
+    try_strptime(o.waktu_pesanan_dibuat, '%Y-%m-%d %H:%M') AS waktu_pesanan_dibuat,
+    CAST(try_strptime(o.waktu_pesanan_dibuat, '%Y-%m-%d %H:%M') AS DATE) AS order_date_clean,
+    date_trunc('month', try_strptime(o.waktu_pesanan_dibuat, '%Y-%m-%d %H:%M')) AS order_month,
+    o.total_qty IS NULL AS flag_qty_missing,
+    coalesce(o.status_pesanan = 'Selesai' AND TRY_CAST(o.total_pembayaran AS DOUBLE) = 0, false)
+        AS flag_selesai_bayar_nol
+FROM one_row o
+LEFT JOIN alias_hits h ON h.raw_method = o.metode_pembayaran
+"""
+
+# Prefix for SQL of queries that read the clean orders as ``clean_orders``.
+CLEAN_ORDERS_CTE = f"WITH clean_orders AS ({CLEAN_ORDERS_SQL})\n"

@@ -16,6 +16,7 @@ from tokolytics.functions.numeric import mean_rounded, money, pct, round_ratio
 from tokolytics.functions.text import list_items
 from tokolytics.operators.cooccurrence import pair_counts
 from tokolytics.operators.ranking import top_n, with_total
+from tokolytics.plans.clean import CLEAN_ORDERS_CTE
 from tokolytics.plans.model import OrderModel
 
 MART_NAMES = [
@@ -193,3 +194,43 @@ MART_BUILDERS = {
     "mart_shipping_kurir": shipping_kurir,
     "mart_shipping_region_failure": shipping_region_failure,
 }
+
+
+# Two marts stated in SQL (DuckDB dialect) over the clean orders, the tests' second
+# opinion: the fact table holds exactly one row per clean order.
+
+OVERVIEW_KPI_SQL = CLEAN_ORDERS_CTE + """, s AS (
+    SELECT count(*) AS total_orders,
+           count(*) FILTER (WHERE status_pesanan = 'Selesai') AS completed_orders,
+           count(*) FILTER (WHERE status_pesanan = 'Batal') AS cancelled_orders,
+           count(*) FILTER (WHERE status_pesanan IS DISTINCT FROM 'Selesai'
+                              AND status_pesanan IS DISTINCT FROM 'Batal') AS in_progress_orders,
+           sum(CASE WHEN status_pesanan = 'Selesai' THEN CAST(total_pembayaran AS DECIMAL(38,4)) END) AS rev,
+           count(*) FILTER (WHERE status_pesanan = 'Selesai' AND total_returned_qty > 0) AS completed_dengan_retur,
+           min(order_date_clean) AS periode_mulai, max(order_date_clean) AS periode_akhir
+    FROM clean_orders
+)
+SELECT total_orders, completed_orders, cancelled_orders, in_progress_orders,
+       CASE WHEN total_orders > 0
+            THEN ((20000 * cancelled_orders + total_orders) // (2 * total_orders)) / 100.0 END AS cancellation_rate_pct,
+       CAST(round(rev, 0) AS DOUBLE) AS revenue_completed,
+       CASE WHEN completed_orders > 0 THEN round(CAST(rev AS DOUBLE) / completed_orders, 0) END AS aov_completed,
+       completed_dengan_retur,
+       CASE WHEN completed_orders > 0
+            THEN ((20000 * completed_dengan_retur + completed_orders) // (2 * completed_orders)) / 100.0 END
+           AS return_rate_pct,
+       periode_mulai, periode_akhir
+FROM s
+"""
+
+ORDER_STATUS_SQL = CLEAN_ORDERS_CTE + """
+SELECT status_pesanan,
+       CASE WHEN status_pesanan = 'Selesai' THEN 'Completed' WHEN status_pesanan = 'Batal' THEN 'Cancelled'
+            ELSE 'In-Progress' END AS status_group,
+       count(*) AS jumlah_order,
+       ((20000 * count(*) + max(t.n)) // (2 * max(t.n))) / 100.0 AS pct_order,
+       CAST(round(sum(CAST(total_pembayaran AS DECIMAL(38,4))), 0) AS DOUBLE) AS total_pembayaran
+FROM clean_orders, (SELECT count(*) AS n FROM clean_orders) t
+WHERE status_pesanan IS NOT NULL
+GROUP BY status_pesanan
+"""

@@ -16,6 +16,7 @@ from tokolytics.operators.calendar import month_series
 from tokolytics.operators.lookup import lookup
 from tokolytics.operators.profile import column_profile, full_duplicates
 from tokolytics.operators.ranking import top_n, with_total
+from tokolytics.plans.clean import CLEAN_ORDERS_CTE
 
 # Raw text columns whose value distribution is profiled.
 VALUE_COUNT_COLUMNS = ["status_pesanan", "metode_pembayaran", "alasan_pembatalan", "opsi_pengiriman"]
@@ -123,3 +124,64 @@ def clean_value_counts(clean: DataFrame) -> DataFrame:
 
 def province_value_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("provinsi").agg(F.count(F.lit(1)).alias("orders")).orderBy(F.asc_nulls_last("provinsi"))
+
+
+# The same results stated in SQL (DuckDB dialect), the tests' second opinion.  A
+# share of counts is rounded exactly with integer division: (20000 n + d) // 2d / 100.
+
+RAW_FULL_DUPLICATES_SQL = """
+SELECT count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_exports)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_exports)) AS full_duplicates
+FROM order_exports
+"""
+
+RAW_MISSING_OVERLAP_SQL = """
+SELECT count(*) FILTER (WHERE total_qty IS NULL) AS qty_null,
+       count(*) FILTER (WHERE metode_pembayaran IS NULL) AS payment_null,
+       count(*) FILTER (WHERE total_qty IS NULL AND metode_pembayaran IS NULL) AS both_null
+FROM order_exports
+"""
+
+RAW_VALUE_COUNTS_SQL = """
+WITH v AS (
+    SELECT 'status_pesanan' AS column_name, status_pesanan AS value FROM order_exports
+    UNION ALL SELECT 'metode_pembayaran', metode_pembayaran FROM order_exports
+    UNION ALL SELECT 'alasan_pembatalan', alasan_pembatalan FROM order_exports
+    UNION ALL SELECT 'opsi_pengiriman', opsi_pengiriman FROM order_exports
+), n AS (SELECT count(*) AS total FROM order_exports)
+SELECT column_name, value, count(*) AS rows,
+       ((20000 * count(*) + max(n.total)) // (2 * max(n.total))) / 100.0 AS pct
+FROM v, n
+WHERE NOT (column_name = 'alasan_pembatalan' AND value IS NULL)
+GROUP BY column_name, value
+"""
+
+RAW_TOP_PROVINCES_SQL = """
+SELECT provinsi, count(*) AS rows FROM order_exports
+GROUP BY provinsi ORDER BY rows DESC, provinsi ASC NULLS LAST LIMIT 15
+"""
+
+COMPLETED_ZERO_PAYMENT_SQL = """
+SELECT count(*) FILTER (WHERE status_pesanan = 'Selesai' AND TRY_CAST(total_pembayaran AS DOUBLE) = 0)
+       AS completed_zero_payment
+FROM order_exports
+"""
+
+QTY_SUMMARY_SQL = CLEAN_ORDERS_CTE + """
+SELECT min(total_qty) AS min_qty, max(total_qty) AS max_qty, avg(total_qty) AS avg_qty,
+       quantile_cont(total_qty, 0.5) AS median_qty
+FROM clean_orders WHERE total_qty IS NOT NULL
+"""
+
+CLEAN_FLAG_SUMMARY_SQL = CLEAN_ORDERS_CTE + """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE order_date_clean IS NULL) AS null_order_date,
+       count(*) FILTER (WHERE flag_qty_missing) AS flag_qty_missing,
+       count(*) FILTER (WHERE flag_selesai_bayar_nol) AS flag_selesai_bayar_nol
+FROM clean_orders
+"""
+
+PROVINCE_VALUE_COUNTS_SQL = CLEAN_ORDERS_CTE + """
+SELECT provinsi, count(*) AS orders FROM clean_orders GROUP BY provinsi
+"""

@@ -11,6 +11,7 @@ from tokolytics.functions.buckets import qty_bucket, qty_bucket_order
 from tokolytics.functions.numeric import pct
 from tokolytics.operators.ranking import with_total
 from tokolytics.plans.marts import category_orders
+from tokolytics.plans.clean import CLEAN_ORDERS_CTE
 from tokolytics.plans.model import OrderModel
 
 
@@ -165,3 +166,35 @@ def return_by_qty_bucket(model: OrderModel) -> DataFrame:
 def return_monthly(model: OrderModel) -> DataFrame:
     f = _completed(model).where(_not_null("date_key"))
     return _return_rate(f, ["year_month"]).orderBy("year_month")
+
+
+# Two results stated in SQL (DuckDB dialect) over the clean orders, the tests' second
+# opinion.  Shares are rounded exactly, halves away from zero, with integer division.
+
+CANCEL_MONTHLY_SQL = CLEAN_ORDERS_CTE + """
+SELECT strftime(order_date_clean, '%Y-%m') AS year_month, count(*) AS orders,
+       count(*) FILTER (WHERE status_pesanan = 'Batal') AS cancelled,
+       ((20000 * count(*) FILTER (WHERE status_pesanan = 'Batal') + count(*)) // (2 * count(*))) / 100.0
+           AS cancellation_rate_pct
+FROM clean_orders WHERE order_date_clean IS NOT NULL AND status_pesanan IS NOT NULL
+GROUP BY 1
+"""
+
+RETURN_OVERVIEW_SQL = CLEAN_ORDERS_CTE + """, s AS (
+    SELECT count(*) AS completed_orders,
+           count(*) FILTER (WHERE total_returned_qty > 0) AS with_return,
+           coalesce(sum(coalesce(total_qty, 0)), 0) AS qty_completed,
+           coalesce(sum(coalesce(total_returned_qty, 0)), 0) AS qty_returned
+    FROM clean_orders WHERE status_pesanan = 'Selesai'
+)
+SELECT completed_orders, with_return,
+       CASE WHEN completed_orders <> 0
+            THEN ((20000 * with_return + completed_orders) // (2 * completed_orders)) / 100.0 END
+           AS return_rate_order_pct,
+       CAST(qty_completed AS BIGINT) AS qty_completed, CAST(qty_returned AS BIGINT) AS qty_returned,
+       CASE WHEN qty_completed <> 0
+            THEN sign(qty_returned) * sign(qty_completed)
+                 * ((20000 * abs(qty_returned) + abs(qty_completed)) // (2 * abs(qty_completed))) / 100.0 END
+           AS return_rate_qty_pct
+FROM s
+"""
