@@ -37,7 +37,9 @@ def similar_pairs(names: DataFrame, name_col: str, max_distance: int,
                   block_cols: list[str] | None = None) -> DataFrame:
     """Pairs of distinct names within ``max_distance`` edits, inside the same block.
 
-    ``names`` holds one row per (block, name); NULL names are ignored.  Returns
+    ``names`` holds one row per (block, name); NULL names are ignored, and so are
+    rows whose block holds a NULL (an unknown block is not the same block as another
+    unknown one, as with SQL equality).  Returns
     ``(*block_cols, name_a, name_b, distance)`` with ``name_a < name_b`` by code point.
     Distance counts single-character inserts, deletes and substitutions, in characters.
     """
