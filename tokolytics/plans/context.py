@@ -80,7 +80,7 @@ class OrderData:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean orders, materialised once for every job of this context."""
-        return materialize(one_per_order(self.rows))
+        return materialize(one_per_order(self.rows), "clean_orders")
 
     @cached_property
     def model(self) -> OrderModel:

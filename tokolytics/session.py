@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,25 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     return f"{base.rstrip('/')}/tokolytics/{dataset_tag(source_dir)}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once for several later jobs.
 
     With ``spark.checkpoint.dir`` set (shared storage on a cluster) the frame is
-    checkpointed there, which also cuts its lineage, so a lost executor never forces
-    a rescan of the raw export.  Without it the frame is persisted in memory and on
-    local disk; lost blocks are then recomputed from lineage.
+    written there as a parquet table in a folder new to this call and read back.
+    That cuts its lineage, so a lost executor never forces a rescan of the raw
+    export, and unlike an RDD checkpoint the table is columnar: later jobs read
+    only the columns they use and push their filters into the scan.  Without the
+    setting the frame is persisted in memory and on local disk; lost blocks are then
+    recomputed from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark)
+    if not shared:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    app = spark.sparkContext.applicationId
+    path = f"{shared.rstrip('/')}/tokolytics-tables/{app}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def source_fingerprint(spark: SparkSession, folder: str) -> str:
