@@ -1,6 +1,6 @@
 """Jobs that write tables: raw load, clean orders, the star schema, marts and exports.
 
-Every table is a Parquet folder replaced whole on rerun.  Jobs that build several
+Every table is a Parquet folder written once, in a folder of its own per run.  Jobs that build several
 outputs from the clean orders read the clean table back once it is written, which
 cuts the lineage back to the raw export and lets every later stage scan compact,
 typed columns.

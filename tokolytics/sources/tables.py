@@ -1,33 +1,39 @@
-"""Written tables: each table is a Parquet folder under one root, replaced whole."""
+"""Written tables: each table is a Parquet folder under one root, written once."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 class TableStore:
     """Parquet tables under ``root`` (shared storage on a cluster).
 
-    Writing replaces the earlier version of a table whole; reading back gives a plan
-    that starts at the files, which cuts the lineage of whatever built the table.
+    Every store writes into a folder of its own under ``root``, named for the Spark
+    application and a fresh id, so a run never replaces or removes what an earlier
+    run wrote; retention of old runs is left to the owner of ``root``.  Reading back
+    gives a plan that starts at the files, which cuts the lineage of whatever built
+    the table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        run = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:12]}"
+        self.root = f"{root.rstrip('/')}/{run}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               max_files: int | None = None) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and return the table as read back.
+        """Write table ``name`` (new to this store) and return it as read back.
 
         ``max_files`` bounds the file count for small results (marts, dimensions)
         without a full shuffle.
         """
         out = df.coalesce(max_files) if max_files else df
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
