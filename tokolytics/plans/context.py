@@ -29,6 +29,7 @@ class OrderData:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.fingerprint: str | None = None
+        self._cached_maps: list[DataFrame] = []
 
     def release(self) -> None:
         """Drop cached frames this context made."""
@@ -36,6 +37,8 @@ class OrderData:
             df = self.__dict__.get(name)
             if df is not None and df.is_cached:
                 df.unpersist()
+        for df in self._cached_maps:
+            df.unpersist()
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -57,10 +60,17 @@ class OrderData:
 
     @cached_property
     def method_map(self) -> DataFrame:
-        """Canonical method per raw payment text (small; resolved on distinct texts)."""
+        """Canonical method per raw payment text (small; resolved on distinct texts).
+
+        Within a checked-small inventory the map is cached and broadcast, so every
+        job joining it reuses one resolution instead of re-running its shuffles.
+        """
         texts = values(self.raw_inventory, "raw_method", "metode_pembayaran")
         resolved = payment_method_map(texts, self.rules.payment_aliases)
-        return F.broadcast(resolved) if self._small_inventory else resolved
+        if not self._small_inventory:
+            return resolved
+        self._cached_maps.append(resolved.cache())
+        return F.broadcast(resolved)
 
     @cached_property
     def inventory(self) -> DataFrame:
