@@ -5,13 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokolytics.session import materialize
 
-def with_surrogate_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+
+def with_surrogate_key(df: DataFrame, key: str, order_by: list[str], distributed: bool = False) -> DataFrame:
     """Number the rows 1..n in ascending code-point order of ``order_by``, NULL last.
 
-    The numbering runs in one partition, so use it on distinct dimension values,
-    never on order rows.  The key is placed first.
+    The ``order_by`` values are expected to be distinct (dimension values).  By
+    default the numbering is one window, so one task: use it for frames of checked
+    small size.  With ``distributed`` the rows are range-partitioned on the order,
+    numbered inside each range, and shifted by the number of rows in the earlier
+    ranges; no task holds more than its range, and the table of per-range counts that
+    is broadcast has one row per range.  The key is placed first.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    numbered = df.withColumn(key, F.row_number().over(w).cast("long"))
-    return numbered.select(key, *[c for c in df.columns])
+    sort = [F.col(c).asc_nulls_last() for c in order_by]
+    if not distributed:
+        numbered = df.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+        return numbered.select(key, *df.columns)
+    # Range membership is written down once, so the counts and the numbering below
+    # see the same ranges even if a task is rerun.
+    ranged = materialize(df.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()),
+                         f"{key}_ranges")
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(*sort)
+    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
+        key, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
+    return numbered.select(key, *df.columns)

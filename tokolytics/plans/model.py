@@ -81,6 +81,12 @@ class OrderModel:
         checked, self.small_dimensions = checked_size(inv)
         return checked
 
+    @property
+    def large_dimensions(self) -> bool:
+        """True when the inventory exceeded the broadcast bound: keys are then numbered by range."""
+        self.inventory
+        return not self.small_dimensions
+
     def _dimension(self, df: DataFrame) -> DataFrame:
         """A dimension derived from the checked inventory: broadcast when the inventory is.
 
@@ -114,7 +120,7 @@ class OrderModel:
     @cached_property
     def dim_status(self) -> DataFrame:
         v = values(self.inventory, "status", "status_pesanan").where(F.col("status_pesanan").isNotNull())
-        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"])
+        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"], distributed=self.large_dimensions)
         return self._dimension(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
 
     @cached_property
@@ -131,7 +137,8 @@ class OrderModel:
                  .otherwise(F.coalesce(F.col("cancel_reason_group"), F.lit(L.UNMAPPED))))
         out = joined.select("alasan_pembatalan", "cancel_actor", "cancel_reason_detail",
                             group.alias("cancel_reason_group"))
-        return self._dimension(with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"]))
+        keyed = with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"], distributed=self.large_dimensions)
+        return self._dimension(keyed)
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
@@ -139,22 +146,26 @@ class OrderModel:
         groups = self.rules.payment_groups.select("metode_pembayaran", "payment_group")
         mapped = v.join(groups, "metode_pembayaran", "left").select(
             "metode_pembayaran", F.coalesce("payment_group", F.lit(L.UNMAPPED)).alias("payment_group"))
-        return self._dimension(with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"]))
+        keyed = with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"], distributed=self.large_dimensions)
+        return self._dimension(keyed)
 
     @cached_property
     def dim_location(self) -> DataFrame:
         v = values(self.inventory, "location", "provinsi", "kota_kabupaten")
-        return self._dimension(with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"]))
+        keyed = with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"], distributed=self.large_dimensions)
+        return self._dimension(keyed)
 
     @cached_property
     def dim_shipping(self) -> DataFrame:
         v = values(self.inventory, "shipping", "opsi_pengiriman")
-        return self._dimension(with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"]))
+        keyed = with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"], distributed=self.large_dimensions)
+        return self._dimension(keyed)
 
     @cached_property
     def dim_category(self) -> DataFrame:
         v = values(self.inventory, "category", "category_name")
-        return self._dimension(with_surrogate_key(v, "category_key", ["category_name"]))
+        keyed = with_surrogate_key(v, "category_key", ["category_name"], distributed=self.large_dimensions)
+        return self._dimension(keyed)
 
     # ---- bridge and fact ---------------------------------------------------------
 
