@@ -40,3 +40,11 @@ def lookup(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str =
            max_rows: int | None = None) -> DataFrame:
     """Join ``left`` to a lookup frame, broadcasting the lookup when it is small."""
     return left.join(bounded_broadcast(right, max_rows), on=on, how=how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
