@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 # Sequences that one task keeps open for further pieces.
 OPEN_SEQUENCES = 4096
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 # A space followed by other than white space always begins a new word of the tokenizer.
 _CUT = re.compile(r" (?=\S)")
@@ -41,17 +41,32 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # a special token's string is ordinary text
         self.known: dict[str, bytes] = {}
+        names = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.spaced = np.zeros(max(names.values()) + 1, bool)  # tokens that begin with a space
+        self.spaced[[i for name, i in names.items() if name.startswith("Ġ")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as the tokenizer gives them for the whole text."""
         parts = [_CUT.split(text) if _RUN.search(text) else text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for words in parts for word in words[1:]} - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + word for word in new])))
+        self._learn(list({word for words in parts for word in words[1:]} - self.known.keys()))
         heads = self._ids([words[0] for words in parts])
         return [head + b"".join(map(self.known.__getitem__, words[1:])) for head, words in zip(heads, parts)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space."""
+        plain = [word for word in words if " " not in word]
+        # One call for all: a token that begins with a space begins the next word.
+        (found,) = self.tokenizer.encode_batch_fast(["".join(" " + word for word in plain)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = 4 * np.flatnonzero(self.spaced[ids])
+        if len(starts) == len(plain):
+            cuts, raw = [*starts.tolist(), 4 * len(ids)], ids.tobytes()
+            self.known.update((word, raw[a:b]) for word, a, b in zip(plain, cuts, cuts[1:]))
+            words = [word for word in words if " " in word]
+        self.known.update(zip(words, self._ids([" " + word for word in words])))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
