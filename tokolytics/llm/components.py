@@ -15,10 +15,9 @@ def _to_smallest(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node, as (node, component).
+    """The smallest node reachable from each node that reaches a smaller one, as (node, component).
 
-    ``links`` has the long columns a and b; direction, order and repeats do not matter,
-    and nodes without a link to another are not returned.  Alternates two steps that
+    ``links`` has the long columns a and b; direction, order and repeats do not matter.  Alternates two steps that
     hang a node's larger, then its smaller neighbours on the smallest one, until every
     component is a star.  Both steps are aggregations with partial sums and joins that
     Spark can split, so a node with very many links does not fill one task.  Each
