@@ -41,25 +41,33 @@ def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> np.ndarray:
     """Hashes of the terms in ``min_share`` to ``max_share`` of all documents, ascending.
 
-    Terms are words with A-Z folded.  Every document counts, in partial sums before the
-    shuffle.
+    Terms are words with A-Z folded.  Every document counts.  A first pass names the terms
+    that may reach the lower bound: any that does has half of its documents in batches
+    where its share is at least half the bound.  Only those are then counted in full, so
+    the many rare terms are never shuffled.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for begin, end in slices(batch.column(0)):
-                table = word_table(batch.column(0)[begin:end], lower=True)
-                found.append(_distinct(table.rows(), table.hashes)[1])
-            terms, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                             names=["term", "n"])
+    def counts(least: float, known: np.ndarray | None = None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for begin, end in slices(batch.column(0)):
+                    table = word_table(batch.column(0)[begin:end], lower=True)
+                    found.append(_distinct(table.rows(), table.hashes)[1])
+                terms, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+                kept = n >= least * len(batch) if known is None else np.isin(terms, known)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms[kept].view(np.int64)), pa.array(n[kept].astype(np.int64))], names=["term", "n"])
+
+        return docs.select(F.col("text").cast("binary")).mapInArrow(count, "term long, n long").groupBy("term").agg(
+            F.sum("n").alias("n"))
+
+    def terms(found: DataFrame) -> np.ndarray:
+        return np.sort(found.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
     total = docs.count()
-    counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "term long, n long").groupBy("term").agg(
-        F.sum("n").alias("n"))
-    kept = counts.where(F.col("n").between(min_share * total, max_share * total)).select("term").toArrow()
-    return np.sort(kept.column("term").to_numpy().view(np.uint64))
+    likely = terms(counts(min_share / 2).where(F.col("n") >= min_share / 2 * total))
+    return terms(counts(0, likely).where(F.col("n").between(min_share * total, max_share * total)))
 
 
 def _signatures(rows: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
