@@ -28,7 +28,7 @@ def test_model_keys_same_when_dimensions_are_numbered_by_range(spark, data_root)
     folder = f"{data_root}/odd"
     small = OrderData(spark, folder).model
     assert not small.large_dimensions
-    spark.conf.set("tokolytics.broadcast.maxRows", "0")
+    spark.conf.set("spark.tokolytics.broadcast.maxRows", "0")
     try:
         large = OrderData(spark, folder).model
         assert large.large_dimensions
@@ -37,4 +37,4 @@ def test_model_keys_same_when_dimensions_are_numbered_by_range(spark, data_root)
             b = getattr(large, name)
             assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), name
     finally:
-        spark.conf.unset("tokolytics.broadcast.maxRows")
+        spark.conf.unset("spark.tokolytics.broadcast.maxRows")

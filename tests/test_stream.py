@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pyarrow.parquet as pq
 
@@ -40,4 +39,3 @@ def test_stream_restart_matches_batch_clean(spark, data_root, scratch_dir):
     assert after_first <= got.count()
     assert got.count() == got.select("order_id").distinct().count()
     same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
-    shutil.rmtree(scratch_dir)

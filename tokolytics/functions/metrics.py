@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
-from tokolytics.functions.numeric import MONEY, mean_rounded, money, pct
+from tokolytics.functions.numeric import mean_rounded, pct, sum_money
 
 
 def status_group(status: Column) -> Column:
@@ -47,12 +47,12 @@ def count_where(cond: Column) -> Column:
 
 def completed_revenue() -> Column:
     """Exact sum of payment over completed orders; 0 when there are none."""
-    return F.sum(F.when(is_completed(), money(F.col("total_pembayaran"))).otherwise(F.lit(0).cast(MONEY)))
+    return sum_money(F.when(is_completed(), F.coalesce("total_pembayaran", F.lit(0.0))).otherwise(F.lit(0.0)))
 
 
 def sum_where(cond: Column, value: Column) -> Column:
     """Exact sum of ``value`` where ``cond`` holds; NULL values skipped."""
-    return F.sum(F.when(cond, money(value)))
+    return sum_money(F.when(cond, value))
 
 
 def whole(col: Column) -> Column:

@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,4)"
 
 
+# Plain decimal or exponent notation; a cast alone would also take "5d", "0x1p3" and "NaN".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+# Amounts from here on are summed as double, since exact sums of them could overflow.
+LARGEST_EXACT = 1e20
+
+
 def parse_double(raw: Column) -> Column:
-    """Numeric text to double; unparsable text gives NULL."""
-    return raw.try_cast("double")
+    """Numeric text to double; unparsable text, and numbers beyond a double's range, give NULL."""
+    value = raw.try_cast("double")
+    return F.when(raw.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def parse_whole(raw: Column) -> Column:
@@ -25,27 +33,42 @@ def parse_whole(raw: Column) -> Column:
 
     ``"3.0"`` gives 3, ``"1.5"`` gives 2; unparsable or out-of-range text gives NULL.
     """
-    return F.round(raw.try_cast("double"), 0).try_cast("int")
+    return F.round(parse_double(raw), 0).try_cast("int")
 
 
 def money(col: Column) -> Column:
-    """Exact decimal form of a number for summing."""
-    return col.cast(MONEY)
+    """Exact decimal form of a number; NULL if it is too large for one."""
+    return col.try_cast(MONEY)
+
+
+def sum_money(value: Column) -> Column:
+    """Sum of amounts: exact, but for single amounts too large to be summed exactly.
+
+    NULL values are skipped; NULL if there are no others.
+    """
+    large = F.abs(value) >= LARGEST_EXACT
+    exact = F.sum(F.when(~large, value).try_cast(MONEY)).cast("double")
+    rest = F.sum(F.when(large, value.cast("double")))
+    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
 
 
 def round_ratio(num: Column, den: Column, digits: int = 2, times: int = 1) -> Column:
     """``times * num / den`` rounded to ``digits`` decimals, halves away from zero.
 
-    Computed exactly with integral division (``div``) on decimals; NULL when ``den``
+    Computed exactly with integral division (``div``) on decimals; amounts too
+    large for that are divided as doubles.  NULL when ``den``
     is 0 or NULL or ``num`` is NULL.  Returns a double holding the rounded value.
     """
     scale = 10 ** digits
-    n = money(num) * F.lit(times)
+    large = F.abs(num.cast("double")) >= LARGEST_EXACT
+    n = money(F.when(~large, num)) * F.lit(times)
     d = money(den)
     twice_den = F.nullif(money(F.abs(d) * F.lit(2)), F.lit(0).cast(MONEY))
     magnitude = F.call_function("div", money(F.abs(n) * F.lit(2 * scale) + F.abs(d)), twice_den)
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
-    return (signed / F.lit(scale)).cast("double")
+    exact = (signed / F.lit(scale)).cast("double")
+    rough = F.round(num.cast("double") * times / F.nullif(den.cast("double"), F.lit(0.0)), digits)
+    return F.when(large, rough).otherwise(exact)
 
 
 def pct(num: Column, den: Column, digits: int = 2) -> Column:

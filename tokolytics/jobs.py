@@ -2,7 +2,7 @@
 
 The folder holds ``order_exports.parquet`` and the five rule tables as
 ``<name>.parquet``.  Each job returns a DataFrame; jobs that publish tables write
-them under the session's warehouse folder (``tokolytics.output.dir`` overrides it)
+them under the session's warehouse folder (``spark.tokolytics.output.dir`` overrides it)
 before returning.
 """
 
@@ -22,7 +22,8 @@ from tokolytics.plans import shipping as S
 from tokolytics.plans import status as ST
 from tokolytics.plans import writeup as W
 from tokolytics.plans.context import order_data
-from tokolytics.session import output_root
+from tokolytics.session import dataset_tag, output_root
+from tokolytics.sources.exports import parse_export_files
 from tokolytics.streaming.order_stream import STREAM_COLUMNS, read_stream_table, start_order_stream
 
 
@@ -46,6 +47,12 @@ def load_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return PL.load_raw(data, PL.store_for(spark, source_dir))
 
 
+def load_order_exports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exports that the marketplace delivers as CSV files, every record of each, as text."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/export_files.parquet")
+    return PL.store_for(spark, source_dir).write(parse_export_files(files), "order_exports_csv")
+
+
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the typed, normalised, flagged clean order table."""
     data = order_data(spark, source_dir)
@@ -58,9 +65,10 @@ def stream_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     root = output_root(spark, source_dir)
     table = f"{root}/stream/clean_orders"
     checkpoint = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    checkpoint = f"{checkpoint.rstrip('/')}/tokolytics-order-exports" if checkpoint else f"{root}/stream/_checkpoint"
-    query = start_order_stream(spark, source_dir, data.rules.payment_aliases, table, checkpoint,
-                               file_glob="order_exports.parquet")
+    # Every source has a checkpoint of its own.
+    checkpoint = f"{checkpoint.rstrip('/')}/{dataset_tag(source_dir)}" if checkpoint else f"{root}/stream/_checkpoint"
+    query = start_order_stream(spark, f"{source_dir.rstrip('/')}/order_exports.parquet", data.rules.payment_aliases,
+                               table, checkpoint)
     query.awaitTermination()
     return read_stream_table(spark, table).select(*STREAM_COLUMNS)
 
@@ -180,6 +188,14 @@ def shipping_parsed(spark, source_dir):
 
 # ---- marts -------------------------------------------------------------------------
 
+def model_table_profile(spark, source_dir):
+    return PL.model_table_profile(spark, source_dir)
+
+
+def dim_location_keys_stable(spark, source_dir):
+    return PL.dim_location_keys_stable(spark, source_dir)
+
+
 def build_marts(spark, source_dir):
     return PL.build_marts(spark, source_dir)
 
@@ -480,6 +496,10 @@ def shipping_subsidy_by_courier(spark, source_dir):
     return S.shipping_subsidy_by_courier(_model(spark, source_dir))
 
 
+def courier_scorecard(spark, source_dir):
+    return S.courier_scorecard(_model(spark, source_dir))
+
+
 def failure_by_courier(spark, source_dir):
     return S.failure_by_courier(_model(spark, source_dir))
 

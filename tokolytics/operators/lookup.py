@@ -16,7 +16,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("tokolytics.broadcast.maxRows", None)
+    value = df.sparkSession.conf.get("spark.tokolytics.broadcast.maxRows", None)
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
-from tokolytics.functions.numeric import MONEY, money, parse_double
+from tokolytics.functions.numeric import MONEY, parse_double, sum_money
 from tokolytics.functions.text import list_items
 from tokolytics.plans.model import FACT_COLUMNS, OrderModel
 
@@ -39,13 +39,13 @@ def validate_clean_orders(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """
     raw_totals = raw.agg(
         F.count(F.lit(1)).alias("rows_raw"),
-        F.sum(money(parse_double(F.col("total_pembayaran")))).alias("payment_raw"))
+        sum_money(parse_double(F.col("total_pembayaran"))).alias("payment_raw"))
     status, reason = F.col("status_pesanan"), F.col("alasan_pembatalan")
     lst = F.col("product_categories")
     commas_plus_one = F.length(lst) - F.length(F.replace(lst, F.lit(","), F.lit(""))) + 1
     clean_totals = clean.agg(
         F.count(F.lit(1)).alias("rows_clean"),
-        F.sum(money(F.col("total_pembayaran"))).alias("payment_clean"),
+        sum_money(F.col("total_pembayaran")).alias("payment_clean"),
         F.count_distinct("order_id").alias("distinct_order_id"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(status == L.STATUS_DONE).alias("completed"),
@@ -83,9 +83,9 @@ def validate_order_model(model: OrderModel) -> DataFrame:
     f = fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct("order_id").alias("fact_distinct_orders"),
-        F.sum(money(F.col("total_pembayaran"))).alias("revenue_fact"),
+        sum_money(F.col("total_pembayaran")).alias("revenue_fact"),
         *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in keys],
-        F.sum(F.when(F.col("status_group") == L.COMPLETED, money(F.col("total_pembayaran")))).alias("_star_rev"),
+        sum_money(F.when(F.col("status_group") == L.COMPLETED, F.col("total_pembayaran"))).alias("_star_rev"),
         F.count_if(F.col("product_categories").isNotNull()).alias("orders_with_category"),
         F.sum(F.col("num_product_categories").cast("long")).alias("declared_category_sum"))
     e = F.lit("")
@@ -93,7 +93,7 @@ def validate_order_model(model: OrderModel) -> DataFrame:
         _named(f, "fact_rows", e, F.col("fact_rows")),
         _named(f, "fact_distinct_orders", e, F.col("fact_distinct_orders")),
         _named(f, "revenue_fact", e, F.col("revenue_fact")),
-        _named(model.clean.agg(F.sum(money(F.col("total_pembayaran"))).alias("v")), "revenue_clean", e, F.col("v")),
+        _named(model.clean.agg(sum_money(F.col("total_pembayaran")).alias("v")), "revenue_clean", e, F.col("v")),
     ]
     parts += [_named(f, "null_key", F.lit(k), F.col(f"null_{k}")) for k in keys]
     dim_keys = model.dim_date.select("date_key")

@@ -8,6 +8,8 @@ typed columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tokolytics.operators.lookup import bounded_broadcast
 from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
-from tokolytics.session import output_root
+from tokolytics.session import dataset_tag, output_root
 from tokolytics.sources.tables import TableStore
 
 DIMENSIONS = ["dim_date", "dim_status", "dim_cancellation_reason", "dim_payment_method", "dim_location",
@@ -24,7 +26,12 @@ DIMENSIONS = ["dim_date", "dim_status", "dim_cancellation_reason", "dim_payment_
 
 
 def store_for(spark: SparkSession, source_dir: str, area: str = "tables") -> TableStore:
-    return TableStore(spark, f"{output_root(spark, source_dir)}/{area}")
+    return TableStore(spark, f"{output_root(spark, source_dir)}/{area}", schema_name(source_dir, area))
+
+
+def schema_name(source_dir: str, area: str = "tables") -> str:
+    """Catalog schema that names the current tables of a source folder."""
+    return re.sub(r"\W", "_", f"{area}_{dataset_tag(source_dir)}").lower()
 
 
 def _counts(store: TableStore, names: list[str], label: str) -> DataFrame:
@@ -85,6 +92,28 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(store, MART_NAMES, "mart_name")
 
 
+def model_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns, types and row counts of the model tables and marts, taken from the tables as written."""
+    data = order_data(spark, source_dir)
+    store = store_for(spark, source_dir)
+    model = model_on_clean_table(data, store)
+    write_model(model, store)
+    build_marts_tables(model, store)
+    names = [*MODEL_TABLES, *MART_NAMES]
+    layout = [(name, column, {"bigint": "long"}.get(kind, kind)) for name in names for column, kind in store.read(name).dtypes]
+    columns = spark.createDataFrame(layout, "table_name string, column_name string, data_type string")
+    return columns.join(_counts(store, names, "table_name"), "table_name").select(*columns.columns, "row_count")
+
+
+def dim_location_keys_stable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location keys of two independent builds side by side."""
+    runs = [OrderData(spark, source_dir).model.dim_location.withColumn("_run", F.lit(run)) for run in (1, 2)]
+    key = lambda run: F.max(F.when(F.col("_run") == run, F.col("location_key")))
+    pairs = runs[0].unionByName(runs[1]).groupBy("provinsi", "kota_kabupaten").agg(
+        key(1).alias("key_first_run"), key(2).alias("key_second_run"))
+    return pairs.withColumn("same_key", F.coalesce(F.col("key_first_run") == F.col("key_second_run"), F.lit(False)))
+
+
 def reconcile_marts(model: OrderModel) -> DataFrame:
     """Each mart's order total against the fact's own total; a gap is a finding."""
     fact = model.orders("status")

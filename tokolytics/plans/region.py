@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokolytics.functions import labels as L
 from tokolytics.functions import metrics as M
 from tokolytics.functions.dates import year_month_of_key
-from tokolytics.functions.numeric import mean_rounded, money, pct
+from tokolytics.functions.numeric import mean_rounded, money, pct, sum_money
 from tokolytics.functions.text import city_prefix_class
 from tokolytics.operators.ranking import top_n, with_running_sum, with_total
 from tokolytics.operators.similarity import similar_pairs
@@ -149,7 +149,7 @@ def shipping_cost_by_region(model: OrderModel) -> DataFrame:
     cols = {"paid": "ongkir_dibayar_pembeli", "est": "perkiraan_ongkos_kirim", "wt": "total_weight_gr"}
     aggs = [M.orders().alias("completed_orders"), M.count_where(F.col("ongkir_dibayar_pembeli") == 0).alias("_free")]
     for alias, c in cols.items():
-        aggs += [F.sum(money(F.col(c))).alias(f"_{alias}"), F.count(c).alias(f"_{alias}_n")]
+        aggs += [sum_money(F.col(c)).alias(f"_{alias}"), F.count(c).alias(f"_{alias}_n")]
     agg = f.groupBy("region_group").agg(*aggs)
     return agg.select("region_group", "completed_orders",
                       mean_rounded(F.col("_paid"), F.col("_paid_n")).alias("avg_ongkir_dibayar"),

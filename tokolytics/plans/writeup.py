@@ -103,12 +103,12 @@ def period_rate_compare(model: OrderModel, period_a: tuple[str, str] | None = No
             .withColumn("_count", F.count(F.lit(1)).over(everywhere))
         half = F.ceil(F.col("_count") / 2)
         marked = ranked.withColumn("_a", F.col("_i") <= half).withColumn("_b", F.col("_i") > half)
-    rows = marked.select(F.explode(F.array(
-        F.struct(F.lit("A").alias("period"), F.when(F.col("_a"), F.col("n")).alias("n"), F.when(F.col("_a"), F.col("k")).alias("k")),
-        F.struct(F.lit("B").alias("period"), F.when(F.col("_b"), F.col("n")).alias("n"), F.when(F.col("_b"), F.col("k")).alias("k")),
-    )).alias("r")).select("r.*")
-    agg = rows.groupBy("period").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orders"),
-                                     F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("cancelled"))
+    # One row of totals, which is there even without any dated order.
+    total = lambda side, value: F.coalesce(F.sum(F.when(F.col(side), F.col(value))), F.lit(0)).cast("long")
+    totals = marked.agg(F.array(*[
+        F.struct(F.lit(name).alias("period"), total(side, "n").alias("orders"), total(side, "k").alias("cancelled"))
+        for name, side in (("A", "_a"), ("B", "_b"))]).alias("periods"))
+    agg = totals.select(F.explode("periods").alias("r")).select("r.*")
     return agg.select("period", "orders", "cancelled", pct(F.col("cancelled"), F.col("orders")).alias("rate_pct")) \
         .orderBy("period")
 

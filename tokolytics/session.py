@@ -68,10 +68,10 @@ def dataset_tag(source_dir: str) -> str:
 def output_root(spark: SparkSession, source_dir: str) -> str:
     """Root for tables, marts and stream state derived from ``source_dir``.
 
-    ``tokolytics.output.dir`` overrides it; otherwise it sits in the session's
+    ``spark.tokolytics.output.dir`` overrides it; otherwise it sits in the session's
     warehouse folder, which on a cluster is shared storage.
     """
-    base = spark.conf.get("tokolytics.output.dir", None) or warehouse_dir(spark)
+    base = spark.conf.get("spark.tokolytics.output.dir", None) or warehouse_dir(spark)
     return f"{base.rstrip('/')}/tokolytics/{dataset_tag(source_dir)}"
 
 

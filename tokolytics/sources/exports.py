@@ -7,8 +7,12 @@ job.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -97,6 +101,27 @@ def read_order_exports(spark: SparkSession, path: str, fmt: str = "parquet") ->
     raise ValueError(f"unsupported export format: {fmt}")
 
 
+def parse_export_files(files: DataFrame) -> DataFrame:
+    """Raw order rows from whole CSV exports held as text in the column ``content``.
+
+    Columns are found by header text and may stand in any order.  Empty fields are NULL;
+    all other text stays as it is.  Each file is read by itself, so a task holds one at
+    a time; a NULL or empty file gives no rows.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0).to_pylist():
+                records = csv.reader(io.StringIO(content or "", newline=""))
+                names = [EXPORT_HEADERS.get(h, h) for h in next(records, [])]
+                rows = [[field or None for field in record] for record in records if record]
+                fields = dict(zip(names, zip(*rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(fields.get(c, [None] * len(rows)), pa.string()) for c in RAW_COLUMNS], names=RAW_COLUMNS)
+
+    return files.select("content").mapInArrow(parse, raw_schema())
+
+
 @dataclass(frozen=True)
 class RuleTables:
     """Mapping rules kept as data, so another shop can swap them without code changes.

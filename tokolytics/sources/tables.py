@@ -1,4 +1,4 @@
-"""Written tables: each table is a Parquet folder under one root, written once."""
+"""Written tables: Parquet folders that are written once, and the names under which readers find them."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ class TableStore:
     the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+        """``schema``: catalog schema in which the current version of every table is published."""
         self.spark = spark
+        self.schema = schema
         run = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:12]}"
         self.root = f"{root.rstrip('/')}/{run}"
 
@@ -37,7 +39,18 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.publish(name)
         return self.read(name)
 
+    def publish(self, name: str) -> None:
+        """Let the table's name stand for this version, once it is written whole.
+
+        The name is a view on the version's folder, so replacing it switches all later
+        readers at once, and queries that still read the version before go on.
+        """
+        if self.schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.schema}`.`{name}` AS SELECT * FROM parquet.`{self.path(name)}`")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
