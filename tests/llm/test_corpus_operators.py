@@ -67,6 +67,23 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(set(component.values()))
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    import random
+
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 60) + "." for _ in range(4))
+    rows = [(1, a), (1, b), (1, a), (2, b), (None, c), (None, d), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, component_id string")
+    kept = [tuple(r)[:2] for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (None, d), (3, None)], key=str)
+    # Noise made up for the test shares its doc_id with a sound text.
+    noise = " ".join(w.upper() + "%%%" for w in a.split())
+    texts = [(i, sentence(rng, 60) + ".", "en") for i in range(40)] + [(50, b, None), (50, noise, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    assert [r["text"] for r in quality.keep_quality(docs, labels).where("doc_id = 50").collect()] == [b]
+
+
 def test_repeated_passages_go(docs):
     window = 35
     rows = docs.select("doc_id", "text").collect()

@@ -115,6 +115,20 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
     return pairs.union(stars.select("a", F.col("fingerprint").alias("b")).distinct())
 
 
+def _grouped(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, fingerprint, component (its smallest fingerprint) and component_id."""
+    prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                     simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    found = components(close_fingerprints(first.select("fingerprint")))
+    grouped = materialize(
+        first.join(found, first["fingerprint"] == found["node"], "left")
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "groups")
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most two bits.
 
@@ -124,22 +138,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     doc_id join their group but never name it.  Documents without words share the
     fingerprint 0 and link like any others.
     """
-    prints = materialize(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    found = components(close_fingerprints(first.select("fingerprint")))
-    grouped = materialize(
-        first.join(found, first["fingerprint"] == found["node"], "left")
-        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "groups")
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest doc_id.
+    """Keep one document of each group of near-duplicates: the one with the smallest doc_id, NULL last.
 
-    Of rows that share this doc_id, one is kept; all columns are returned.
+    Different texts under one doc_id are told apart, so none is lost with another's
+    group.  Of rows equal in doc_id and text, one is kept; all columns are returned.
     """
-    keep = near_duplicates(docs, shingle).select("component_id").distinct()
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["component_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_text"))
+    keep = _grouped(docs, shingle).groupBy("component").agg(F.min(row).alias("row")).select("row._kept_id", "row._kept_text")
+    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["_kept_id"]) & (F.xxhash64(docs["text"]) == keep["_kept_text"]),
+                     "left_semi")
+    return kept.withColumn("_kept_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_kept_text"]).drop("_kept_text")
