@@ -1,9 +1,12 @@
-"""Surrogate keys: numbering by ranges equals one global numbering, and the model agrees."""
+"""Surrogate keys: numbering by ranges equals one global numbering; dimensions are joined by their own size."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tokolytics.operators.keys import with_surrogate_key
 from tokolytics.plans.context import OrderData
+from tokolytics.plans.model import OrderModel
 
 
 def _sorted_keys(rows, names):
@@ -24,17 +27,17 @@ def test_range_numbering_equals_single_window(spark):
         assert sorted(r["k"] for r in got) == list(range(1, len(values) + 1))
 
 
-def test_model_keys_same_when_dimensions_are_numbered_by_range(spark, data_root):
-    folder = f"{data_root}/odd"
-    small = OrderData(spark, folder).model
-    assert not small.large_dimensions
-    spark.conf.set("spark.tokolytics.broadcast.maxRows", "0")
+def test_each_dimension_is_broadcast_by_its_own_size(spark, data_root):
+    data = OrderData(spark, f"{data_root}/odd")
+    # Long city names made up for the test, different in every order, make one large dimension.
+    city = F.concat(*[F.sha2(F.concat("order_id", F.lit(str(n))), 512) for n in range(8)])
+    model = OrderModel(data.clean.withColumn("kota_kabupaten", city), data.rules)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     try:
-        large = OrderData(spark, folder).model
-        assert large.large_dimensions
-        for name in ["dim_status", "dim_payment_method", "dim_location", "dim_category", "fact_orders"]:
-            a = getattr(small, name)
-            b = getattr(large, name)
-            assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), name
+        joins = lambda part: model.orders(part)._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in joins("status")
+        assert "BroadcastHashJoin" not in joins("location")
+        assert model.orders("status", "location").count() == data.clean.count()
     finally:
-        spark.conf.unset("spark.tokolytics.broadcast.maxRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

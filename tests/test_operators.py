@@ -136,3 +136,13 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
             f = Fraction(n, d)
             want.append((_half_away(100 * f, 2), _half_away(f, 0), _half_away(f, 2)))
     assert got == want
+
+
+def test_rules_match_long_texts(spark):
+    # Long texts made up for the test.
+    texts = ["x" * 5000 + "J&T" + "y" * 5000, "ab" * 4000]
+    values = spark.createDataFrame([(t,) for t in texts], "t string")
+    like = spark.createDataFrame([(1, "%J&T%", "J&T"), (2, "ab%", "AB")], "rule_id int, pattern string, label string")
+    found = match_like_rules(values, "t", like, "pattern", ["rule_id"], "label").collect()
+    assert {r["t"]: r["label"] for r in found} == dict(zip(texts, ["J&T", "AB"]))
+    assert match_like_rules(values, "t", like.limit(0), "pattern", ["rule_id"], "label").count() == 0

@@ -3,7 +3,8 @@
 The folder holds ``order_exports.parquet`` and the five rule tables as
 ``<name>.parquet``.  Each job returns a DataFrame; jobs that publish tables write
 them under the session's warehouse folder (``spark.tokolytics.output.dir`` overrides it)
-before returning.
+before returning.  Jobs with ``**settings`` pass them on to the plan function of that name,
+which says what can be set.
 """
 
 from __future__ import annotations
@@ -91,8 +92,10 @@ def missing_period_months(spark, source_dir):
     return PR.missing_period_months(_raw(spark, source_dir))
 
 
-def raw_value_counts(spark, source_dir):
-    return PR.raw_value_counts_all(_raw(spark, source_dir))
+def raw_value_counts(spark, source_dir, column_name=None):
+    """Value counts of one raw text column, or of all profiled ones."""
+    raw = _raw(spark, source_dir)
+    return PR.raw_value_counts(raw, column_name) if column_name else PR.raw_value_counts_all(raw)
 
 
 def raw_top_provinces(spark, source_dir):
@@ -103,8 +106,8 @@ def completed_zero_payment(spark, source_dir):
     return PR.completed_zero_payment(_raw(spark, source_dir))
 
 
-def date_format_samples(spark, source_dir):
-    return PR.date_format_samples(_raw(spark, source_dir))
+def date_format_samples(spark, source_dir, **settings):
+    return PR.date_format_samples(_raw(spark, source_dir), **settings)
 
 
 def qty_summary(spark, source_dir):
@@ -312,8 +315,8 @@ def cancel_by_qty_bucket(spark, source_dir):
     return ST.cancel_by_qty_bucket(_model(spark, source_dir))
 
 
-def reason_share_by_dimension(spark, source_dir):
-    return ST.reason_share_by_dimension(_model(spark, source_dir))
+def reason_share_by_dimension(spark, source_dir, **settings):
+    return ST.reason_share_by_dimension(_model(spark, source_dir), **settings)
 
 
 def reason_by_actor(spark, source_dir):
@@ -336,12 +339,12 @@ def return_by_payment_group(spark, source_dir):
     return ST.return_by_payment_group(_model(spark, source_dir))
 
 
-def return_by_province(spark, source_dir):
-    return ST.return_by_province(_model(spark, source_dir))
+def return_by_province(spark, source_dir, **settings):
+    return ST.return_by_province(_model(spark, source_dir), **settings)
 
 
-def return_by_category(spark, source_dir):
-    return ST.return_by_category(_model(spark, source_dir))
+def return_by_category(spark, source_dir, **settings):
+    return ST.return_by_category(_model(spark, source_dir), **settings)
 
 
 def return_by_qty_bucket(spark, source_dir):
@@ -374,8 +377,8 @@ def payment_mix_by_value(spark, source_dir):
     return P.payment_mix_by_value(_model(spark, source_dir))
 
 
-def payment_mix_by_province(spark, source_dir):
-    return P.payment_mix_by_province(_model(spark, source_dir))
+def payment_mix_by_province(spark, source_dir, **settings):
+    return P.payment_mix_by_province(_model(spark, source_dir), **settings)
 
 
 def shipping_by_payment_group(spark, source_dir):
@@ -432,8 +435,8 @@ def region_scorecard(spark, source_dir):
     return R.region_scorecard(_model(spark, source_dir))
 
 
-def cancel_cod_split(spark, source_dir):
-    return R.cancel_cod_split(_model(spark, source_dir))
+def cancel_cod_split(spark, source_dir, **settings):
+    return R.cancel_cod_split(_model(spark, source_dir), **settings)
 
 
 def shipping_cost_by_region(spark, source_dir):
@@ -466,8 +469,8 @@ def category_incidence(spark, source_dir):
     return C.category_incidence(_model(spark, source_dir))
 
 
-def category_bulk(spark, source_dir):
-    return C.category_bulk(_model(spark, source_dir))
+def category_bulk(spark, source_dir, **settings):
+    return C.category_bulk(_model(spark, source_dir), **settings)
 
 
 def category_top_partner(spark, source_dir):
@@ -510,20 +513,20 @@ def weight_by_tier(spark, source_dir):
 
 # ---- figures from the write-ups --------------------------------------------------------------
 
-def cod_share_decomposition(spark, source_dir):
-    return W.cod_share_decomposition(_model(spark, source_dir))
+def cod_share_decomposition(spark, source_dir, **settings):
+    return W.cod_share_decomposition(_model(spark, source_dir), **settings)
 
 
-def rate_gap_attribution(spark, source_dir):
-    return W.rate_gap_attribution(_model(spark, source_dir))
+def rate_gap_attribution(spark, source_dir, **settings):
+    return W.rate_gap_attribution(_model(spark, source_dir), **settings)
 
 
-def period_rate_compare(spark, source_dir):
-    return W.period_rate_compare(_model(spark, source_dir))
+def period_rate_compare(spark, source_dir, **settings):
+    return W.period_rate_compare(_model(spark, source_dir), **settings)
 
 
-def topk_share(spark, source_dir):
-    return W.topk_share(_model(spark, source_dir))
+def topk_share(spark, source_dir, **settings):
+    return W.topk_share(_model(spark, source_dir), **settings)
 
 
 def failure_per_cod_by_region(spark, source_dir):

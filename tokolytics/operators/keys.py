@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tokolytics.session import materialize
 
 
-def with_surrogate_key(df: DataFrame, key: str, order_by: list[str], distributed: bool = False) -> DataFrame:
+def with_surrogate_key(df: DataFrame, key: str, order_by: list[str], distributed: bool = True) -> DataFrame:
     """Number the rows 1..n in ascending code-point order of ``order_by``, NULL last.
 
-    The ``order_by`` values are expected to be distinct (dimension values).  By
-    default the numbering is one window, so one task: use it for frames of checked
-    small size.  With ``distributed`` the rows are range-partitioned on the order,
-    numbered inside each range, and shifted by the number of rows in the earlier
-    ranges; no task holds more than its range, and the table of per-range counts that
-    is broadcast has one row per range.  The key is placed first.
+    The ``order_by`` values are expected to be distinct (dimension values).  The
+    rows are range-partitioned on the order, numbered inside each range, and shifted by
+    the number of rows in the earlier ranges; no task holds more than its range, and the
+    table of per-range counts that is broadcast has one row per range.  Without
+    ``distributed`` the numbering is one window, so one task, for frames whose size has
+    a fixed bound.  The key is placed first.
     """
     sort = [F.col(c).asc_nulls_last() for c in order_by]
     if not distributed:

@@ -1,45 +1,24 @@
-"""Joins of large order frames to small lookup frames.
+"""Joins of large order frames to lookup frames.
 
-A lookup side is broadcast only after its row count is checked against a bound; a
-larger side falls back to a shuffled join that adaptive execution may still turn
-into a broadcast or split when skewed.  The checked frame is cached so the check
-and the join share one computation.
+A lookup is written down first.  Spark then knows its size in bytes and sends it to every
+executor only when it fits ``spark.sql.autoBroadcastJoinThreshold``; each lookup is judged
+by its own size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) sent to every executor; beyond it the join shuffles.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+from tokolytics.session import materialize
 
 
-def max_broadcast_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.tokolytics.broadcast.maxRows", None)
-    return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
-
-
-def checked_size(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Cache ``df`` and report whether it holds at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large frame stays cheap.
-    """
-    limit = max_rows if max_rows is not None else max_broadcast_rows(df)
-    cached = df.cache()
-    return cached, cached.limit(limit + 1).count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    cached, small = checked_size(df, max_rows)
-    return F.broadcast(cached) if small else cached
-
-
-def lookup(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "left",
-           max_rows: int | None = None) -> DataFrame:
-    """Join ``left`` to a lookup frame, broadcasting the lookup when it is small."""
-    return left.join(bounded_broadcast(right, max_rows), on=on, how=how)
+def sized(df: DataFrame, name: str = "lookup") -> DataFrame:
+    """``df`` computed once, with its size known to the planner of later joins."""
+    table = materialize(df, name)
+    if table.is_cached:
+        table.count()  # a cached frame's size is known once it is filled
+    return table
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rules are resolved once per distinct text (a small frame), then the resolved map is
 joined to the orders.  Matching by prefix or by LIKE pattern is turned into an
-equality: every prefix (or substring) of a text is a candidate key, and the rule's
+equality: every prefix (or substring) of a text that is as long as a rule's is a candidate key, and the rule's
 literal text (or the longest literal piece of its pattern) must equal one of them.
 Candidates are then checked with the exact predicate and the winning rule per text
 is the lowest by the rule order.  No nested-loop or cross join is needed, so the
@@ -35,9 +35,15 @@ def match_aliases(values: DataFrame, value_col: str, aliases: DataFrame, text_co
     return candidates.groupBy(value_col).agg(F.min_by("_target", "_order").alias(target_col))
 
 
-def _prefixes(text: Column) -> Column:
-    """All prefixes of ``text``, the empty one and the text itself included."""
-    return F.transform(F.sequence(F.lit(0), F.length(text)), lambda n: F.substring(text, 1, n))
+def _lengths(keys: DataFrame) -> Column:
+    """Lengths that the rules' literal texts (column _key) have: only pieces this long can equal one."""
+    found = keys.agg(F.sort_array(F.collect_set(F.length("_key")))).first()[0]
+    return F.array(*[F.lit(n) for n in found]).cast("array<int>")
+
+
+def _prefixes(text: Column, lengths: Column) -> Column:
+    """Prefixes of ``text`` with one of the lengths."""
+    return F.transform(F.filter(lengths, lambda n: n <= F.length(text)), lambda n: F.substring(text, F.lit(1), n))
 
 
 def match_prefix_rules(values: DataFrame, value_col: str, rules: DataFrame, text_col: str,
@@ -50,9 +56,9 @@ def match_prefix_rules(values: DataFrame, value_col: str, rules: DataFrame, text
     Returns ``(value_col, label_col)`` for texts with a match.
     """
     v = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    keyed = v.select(value_col, F.explode(_prefixes(F.col(value_col))).alias("_key"))
     r = rules.select(F.col(text_col).alias("_key"), F.col(kind_col).alias("_kind"),
                      F.col(order_col).alias("_order"), F.col(label_col).alias("_label"))
+    keyed = v.select(value_col, F.explode(_prefixes(F.col(value_col), _lengths(r))).alias("_key"))
     hits = keyed.join(r, "_key").where(
         ((F.col("_kind") == exact_kind) & (F.col("_key") == F.col(value_col)))
         | (F.col("_kind") == prefix_kind))
@@ -66,14 +72,11 @@ def _longest_literal(pattern: Column) -> Column:
                        lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
 
 
-def _substrings(text: Column) -> Column:
-    """All distinct substrings of ``text``, the empty string included."""
-    n = F.length(text)
-    subs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.transform(F.sequence(F.lit(0), F.greatest(n - i + 1, F.lit(0))),
-                              lambda k: F.substring(text, i, k))))
-    return F.array_distinct(F.concat(F.array(F.lit("")), subs))
+def _substrings(text: Column, lengths: Column) -> Column:
+    """Distinct substrings of ``text`` with one of the lengths."""
+    return F.array_distinct(F.flatten(F.transform(
+        F.filter(lengths, lambda n: n <= F.length(text)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n)))))
 
 
 def match_like_rules(values: DataFrame, value_col: str, rules: DataFrame, pattern_col: str,
@@ -86,10 +89,10 @@ def match_like_rules(values: DataFrame, value_col: str, rules: DataFrame, patter
     """
     group_cols = group_cols or []
     v = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    keyed = v.select(value_col, F.explode(_substrings(F.col(value_col))).alias("_key"))
     r = rules.select(
         *group_cols, F.col(pattern_col).alias("_pattern"), F.col(label_col).alias("_label"),
         F.struct(*[F.col(c) for c in order_cols]).alias("_order"),
         _longest_literal(F.col(pattern_col)).alias("_key"))
+    keyed = v.select(value_col, F.explode(_substrings(F.col(value_col), _lengths(r))).alias("_key"))
     hits = keyed.join(r, "_key").where(F.like(F.col(value_col), F.col("_pattern")))
     return hits.groupBy(value_col, *group_cols).agg(F.min_by("_label", "_order").alias(label_col))

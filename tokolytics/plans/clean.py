@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tokolytics.functions import labels as L
 from tokolytics.functions.dates import parse_created_at
 from tokolytics.functions.numeric import parse_double, parse_whole
-from tokolytics.operators.lookup import lookup
 from tokolytics.operators.rules import match_aliases
 
 CLEAN_COLUMNS = [
@@ -46,14 +45,12 @@ def clean_rows(raw: DataFrame, aliases: DataFrame, method_map: DataFrame | None
 
     Every value depends on its own row only, so distinct values of any clean column
     can be taken from here without first removing repeats.  ``method_map`` is the
-    resolved ``(_raw_method, _method)`` map when already known (it is small and
-    broadcast); otherwise it is resolved from the raw texts.
+    resolved ``(_raw_method, _method)`` map when already known; otherwise it is resolved
+    from the raw texts.
     """
     if method_map is None:
-        mapped = lookup(raw, payment_method_map(raw, aliases),
-                        on=raw["metode_pembayaran"] == F.col("_raw_method"))
-    else:
-        mapped = raw.join(method_map, raw["metode_pembayaran"] == F.col("_raw_method"), "left")
+        method_map = payment_method_map(raw, aliases)
+    mapped = raw.join(method_map, raw["metode_pembayaran"] == F.col("_raw_method"), "left")
     created = parse_created_at(F.col("waktu_pesanan_dibuat"))
     method = (F.when(F.col("metode_pembayaran").isNull(), F.lit(L.UNKNOWN_METHOD))
               .otherwise(F.coalesce(F.col("_method"), F.col("metode_pembayaran"))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokolytics.functions import labels as L
 from tokolytics.functions.dates import parse_created_at
 from tokolytics.plans.clean import clean_orders, clean_rows, normalise_status, one_per_order, payment_method_map
-from tokolytics.operators.lookup import checked_size
+from tokolytics.operators.lookup import sized
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
 from tokolytics.session import materialize, source_fingerprint
@@ -29,16 +29,13 @@ class OrderData:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.fingerprint: str | None = None
-        self._cached_maps: list[DataFrame] = []
 
     def release(self) -> None:
         """Drop cached frames this context made."""
-        for name in ("clean", "raw_inventory"):
-            df = self.__dict__.get(name)
-            if df is not None and df.is_cached:
+        frames = [*vars(self).values(), *vars(self.__dict__.get("model", self)).values()]
+        for df in frames:
+            if isinstance(df, DataFrame) and df.is_cached:
                 df.unpersist()
-        for df in self._cached_maps:
-            df.unpersist()
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -55,22 +52,13 @@ class OrderData:
         day = F.to_date(parse_created_at(F.col("waktu_pesanan_dibuat")))
         inv = value_inventory(raw, normalise_status(F.col("status_pesanan")), F.col("metode_pembayaran"),
                               "raw_method", day)
-        checked, self._small_inventory = checked_size(inv)
-        return checked
+        return sized(inv, "raw_inventory")
 
     @cached_property
     def method_map(self) -> DataFrame:
-        """Canonical method per raw payment text (small; resolved on distinct texts).
-
-        Within a checked-small inventory the map is cached and broadcast, so every
-        job joining it reuses one resolution instead of re-running its shuffles.
-        """
+        """Canonical method per raw payment text, resolved once on the distinct texts."""
         texts = values(self.raw_inventory, "raw_method", "metode_pembayaran")
-        resolved = payment_method_map(texts, self.rules.payment_aliases)
-        if not self._small_inventory:
-            return resolved
-        self._cached_maps.append(resolved.cache())
-        return F.broadcast(resolved)
+        return sized(payment_method_map(texts, self.rules.payment_aliases), "payment_methods")
 
     @cached_property
     def inventory(self) -> DataFrame:

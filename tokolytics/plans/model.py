@@ -20,7 +20,7 @@ from tokolytics.functions.metrics import status_group
 from tokolytics.functions.text import list_items, normalise_city
 from tokolytics.operators.calendar import day_series
 from tokolytics.operators.keys import with_surrogate_key
-from tokolytics.operators.lookup import checked_size
+from tokolytics.operators.lookup import sized
 from tokolytics.operators.rules import match_like_rules, match_prefix_rules
 from tokolytics.plans.inventory import days, value_inventory, values
 from tokolytics.sources.exports import RuleTables
@@ -78,22 +78,7 @@ class OrderModel:
         if inv is None:
             inv = value_inventory(self.clean, F.col("status_pesanan"), F.col("metode_pembayaran"), "method",
                                   F.col("order_date_clean"))
-        checked, self.small_dimensions = checked_size(inv)
-        return checked
-
-    @property
-    def large_dimensions(self) -> bool:
-        """True when the inventory exceeded the broadcast bound: keys are then numbered by range."""
-        self.inventory
-        return not self.small_dimensions
-
-    def _dimension(self, df: DataFrame) -> DataFrame:
-        """A dimension derived from the checked inventory: broadcast when the inventory is.
-
-        Every dimension has at most as many rows as the inventory, so the inventory's
-        checked size bounds it.
-        """
-        return F.broadcast(df) if self.small_dimensions else df
+        return sized(inv, "inventory")
 
     # ---- dimensions -------------------------------------------------------------
 
@@ -110,8 +95,7 @@ class OrderModel:
             year_month(d).alias("year_month"), F.date_format(d, "MMMM").alias("month_name"),
             F.dayofmonth(d).alias("day_of_month"), iso_day_of_week(d).alias("iso_day_of_week"),
             F.date_format(d, "EEEE").alias("day_name"), (iso_day_of_week(d) >= 6).alias("is_weekend"))
-        flagged = cal.join(F.broadcast(months_with_orders) if self.small_dimensions else months_with_orders,
-                           "year_month", "left")
+        flagged = cal.join(months_with_orders, "year_month", "left")
         return flagged.select(
             "date_key", "full_date", "year_num", "quarter_num", "month_num", "year_month", "month_name",
             "day_of_month", "iso_day_of_week", "day_name", "is_weekend",
@@ -120,8 +104,8 @@ class OrderModel:
     @cached_property
     def dim_status(self) -> DataFrame:
         v = values(self.inventory, "status", "status_pesanan").where(F.col("status_pesanan").isNotNull())
-        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"], distributed=self.large_dimensions)
-        return self._dimension(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
+        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"])
+        return sized(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
 
     @cached_property
     def dim_cancellation_reason(self) -> DataFrame:
@@ -137,8 +121,8 @@ class OrderModel:
                  .otherwise(F.coalesce(F.col("cancel_reason_group"), F.lit(L.UNMAPPED))))
         out = joined.select("alasan_pembatalan", "cancel_actor", "cancel_reason_detail",
                             group.alias("cancel_reason_group"))
-        keyed = with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"], distributed=self.large_dimensions)
-        return self._dimension(keyed)
+        keyed = with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"])
+        return sized(keyed)
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
@@ -146,26 +130,26 @@ class OrderModel:
         groups = self.rules.payment_groups.select("metode_pembayaran", "payment_group")
         mapped = v.join(groups, "metode_pembayaran", "left").select(
             "metode_pembayaran", F.coalesce("payment_group", F.lit(L.UNMAPPED)).alias("payment_group"))
-        keyed = with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"], distributed=self.large_dimensions)
-        return self._dimension(keyed)
+        keyed = with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"])
+        return sized(keyed)
 
     @cached_property
     def dim_location(self) -> DataFrame:
         v = values(self.inventory, "location", "provinsi", "kota_kabupaten")
-        keyed = with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"], distributed=self.large_dimensions)
-        return self._dimension(keyed)
+        keyed = with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"])
+        return sized(keyed)
 
     @cached_property
     def dim_shipping(self) -> DataFrame:
         v = values(self.inventory, "shipping", "opsi_pengiriman")
-        keyed = with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"], distributed=self.large_dimensions)
-        return self._dimension(keyed)
+        keyed = with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"])
+        return sized(keyed)
 
     @cached_property
     def dim_category(self) -> DataFrame:
         v = values(self.inventory, "category", "category_name")
-        keyed = with_surrogate_key(v, "category_key", ["category_name"], distributed=self.large_dimensions)
-        return self._dimension(keyed)
+        keyed = with_surrogate_key(v, "category_key", ["category_name"])
+        return sized(keyed)
 
     # ---- bridge and fact ---------------------------------------------------------
 
@@ -193,14 +177,14 @@ class OrderModel:
             "shipping_key", "opsi_pengiriman",
             F.coalesce("_kurir", F.lit(L.NO_COURIER)).alias("kurir"),
             F.coalesce("_tier", F.lit(L.NO_TIER)).alias("tier_layanan"))
-        return self._dimension(parsed)
+        return sized(parsed)
 
     @cached_property
     def location_regions(self) -> DataFrame:
         """Location rows with normalised city and island region."""
         regions = self.rules.province_regions.select("provinsi", F.col("region_group").alias("_region"))
         loc = self.dim_location.join(regions, "provinsi", "left")
-        return self._dimension(loc.select(
+        return sized(loc.select(
             "location_key", "provinsi", "kota_kabupaten",
             normalise_city(F.col("kota_kabupaten")).alias("kota_norm"),
             F.coalesce("_region", F.lit(L.UNMAPPED)).alias("region_group")))

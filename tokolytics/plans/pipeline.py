@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
-from tokolytics.operators.lookup import bounded_broadcast
 from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
@@ -65,7 +64,7 @@ def write_model(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
     for name in DIMENSIONS:
         tables[name] = store.write(getattr(model, name), name, max_files=1)
         # The fact and bridge take their keys from the dimension as written.
-        model.__dict__[name] = bounded_broadcast(tables[name]) if name != "dim_date" else tables[name]
+        model.__dict__[name] = tables[name]
     for name in ("shipping_parsed", "location_regions"):
         model.__dict__.pop(name, None)
     tables["bridge_order_category"] = store.write(model.bridge_order_category, "bridge_order_category")

@@ -13,7 +13,6 @@ from tokolytics.functions import labels as L
 from tokolytics.functions.dates import parse_created_at, year_month
 from tokolytics.functions.numeric import parse_double, pct
 from tokolytics.operators.calendar import month_series
-from tokolytics.operators.lookup import lookup
 from tokolytics.operators.profile import column_profile, full_duplicates
 from tokolytics.operators.ranking import top_n, with_total
 from tokolytics.plans.clean import CLEAN_ORDERS_CTE
@@ -47,7 +46,7 @@ def missing_period_months(raw: DataFrame) -> DataFrame:
         .where(F.col("m").isNotNull())
     counts = months.groupBy("m").agg(F.count(F.lit(1)).alias("rows"))
     spine = month_series(counts, "m", "m")
-    joined = lookup(spine, counts, on="m")
+    joined = spine.join(counts, "m", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     return joined.select(
         year_month(F.col("m")).alias("month"), rows.alias("rows"),

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokolytics.operators.lookup import bounded_broadcast
-from tokolytics.plans.clean import CLEAN_COLUMNS, clean_rows
+from tokolytics.plans.clean import CLEAN_COLUMNS, clean_rows, payment_method_map
 from tokolytics.sources.exports import raw_schema
 
 # Columns the stream's result reports.
@@ -40,19 +39,27 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def upsert_batch(batch: DataFrame, batch_id: int, aliases: DataFrame, table_path: str) -> None:
     """Add the batch's new orders to the clean table at ``table_path``."""
     spark = batch.sparkSession
-    fresh = clean_rows(batch, aliases).distinct()
-    if _table_exists(spark, table_path):
-        earlier = spark.read.parquet(table_path).where(F.col("batch_id") != batch_id).select("order_id")
-        batch_keys = bounded_broadcast(fresh.select("order_id"))
-        present = earlier.join(batch_keys, "order_id", "left_semi")
-        fresh = fresh.join(bounded_broadcast(present), "order_id", "left_anti")
-    (fresh.select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table_path))
+    # Both are kept for this batch only; counting them tells the planner their size.
+    methods = payment_method_map(batch, aliases).persist()
+    methods.count()
+    cleaned = clean_rows(batch, aliases, methods).distinct().persist()
+    cleaned.count()
+    try:
+        fresh = cleaned
+        if _table_exists(spark, table_path):
+            earlier = spark.read.parquet(table_path).where(F.col("batch_id") != batch_id).select("order_id")
+            present = earlier.join(cleaned.select("order_id"), "order_id", "left_semi")
+            fresh = cleaned.join(present, "order_id", "left_anti")
+        (fresh.select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_path))
+    finally:
+        cleaned.unpersist()
+        methods.unpersist()
 
 
 def start_order_stream(spark: SparkSession, source: str, aliases: DataFrame, table_path: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True,
+                       files_per_batch: int = 1000, available_now: bool = True,
                        file_glob: str | None = None) -> StreamingQuery:
     """Start the stream from export files under ``source`` into the clean table.
 
@@ -64,7 +71,6 @@ def start_order_stream(spark: SparkSession, source: str, aliases: DataFrame, tab
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     rows = reader.parquet(source)
-    aliases = bounded_broadcast(aliases)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, aliases, table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
