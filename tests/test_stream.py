@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -39,3 +40,13 @@ def test_stream_restart_matches_batch_clean(spark, data_root, scratch_dir):
     assert after_first <= got.count()
     assert got.count() == got.select("order_id").distinct().count()
     same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_stream_reads_an_export_stored_as_file_or_folder(spark, data_root, scratch_dir):
+    odd = f"{data_root}/odd"
+    want = [tuple(r) for r in jobs.clean_orders(spark, odd).select(*STREAM_COLUMNS).collect()]
+    same_rows([tuple(r) for r in jobs.stream_order_exports(spark, odd).collect()], want)
+    for name in ["payment_aliases", "payment_groups", "province_regions", "reason_groups", "shipping_rules"]:
+        shutil.copy(f"{odd}/{name}.parquet", scratch_dir)
+    spark.read.parquet(f"{odd}/order_exports.parquet").repartition(3).write.parquet(f"{scratch_dir}/order_exports.parquet")
+    same_rows([tuple(r) for r in jobs.stream_order_exports(spark, scratch_dir).collect()], want)

@@ -68,7 +68,8 @@ def stream_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     # Every source has a checkpoint of its own.
     checkpoint = f"{checkpoint.rstrip('/')}/{dataset_tag(source_dir)}" if checkpoint else f"{root}/stream/_checkpoint"
-    query = start_order_stream(spark, f"{source_dir.rstrip('/')}/order_exports.parquet", data.rules.payment_aliases,
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    query = start_order_stream(spark, f"{source_dir.rstrip('/')}/order_exports.parque[t]", data.rules.payment_aliases,
                                table, checkpoint)
     query.awaitTermination()
     return read_stream_table(spark, table).select(*STREAM_COLUMNS)

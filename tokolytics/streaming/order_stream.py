@@ -63,7 +63,7 @@ def start_order_stream(spark: SparkSession, source: str, aliases: DataFrame, tab
                        file_glob: str | None = None) -> StreamingQuery:
     """Start the stream from export files under ``source`` into the clean table.
 
-    ``source`` is a folder (or a single Parquet file) of raw exports in the all-text
+    ``source`` is a folder, or a pattern of folders and files, of raw exports in the all-text
     layout; ``file_glob`` narrows which files of the folder are read.  With
     ``available_now`` the query processes what is there and stops.
     """
