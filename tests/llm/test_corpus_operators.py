@@ -121,8 +121,8 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix_sources(docs.limit(0), (5, 2, 1), 1.5).count() == 0
 
 
-@pytest.mark.parametrize("bucket_rows", [4, 2048])
-def test_linked_vectors(spark, bucket_rows):
+@pytest.mark.parametrize("block_rows", [4, 2048])
+def test_linked_vectors(spark, block_rows):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 16))
     vectors = np.concatenate([base, base[:20] + 0.06 * rng.standard_normal((20, 16)), base[:5], 3 * base[:5]]).astype(np.float32)
@@ -135,11 +135,20 @@ def test_linked_vectors(spark, bucket_rows):
     linked = (unit @ unit.T >= 0.93) & (label[:, None] == label) & ~np.eye(len(rows), dtype=bool)
     expected = groups(range(len(rows)), np.argwhere(linked).tolist())
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in
-             embeddings.near_duplicate_vectors(frame, bucket_rows=bucket_rows).collect()}
+             embeddings.near_duplicate_vectors(frame, block_rows=block_rows).collect()}
     assert [found[i] for i in range(len(rows))] == [(int(linked[i].sum()), expected[i]) for i in range(len(rows))]
     assert all(found[r[0]] == (0, r[0]) for r in odd)
 
 
+def test_large_label_is_compared_in_full(spark):
+    vectors = np.random.default_rng(3).standard_normal((9000, 4)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.near_duplicate_vectors(frame).collect()}
+    assert [found[i] for i in range(len(vectors))] == expected.tolist()
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("Example.net", "/en/", "allow"), ("a.org", "/x/y", "block"),
                                    (None, "/", "block")], "host string, path string, verdict string")

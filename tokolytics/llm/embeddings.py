@@ -21,30 +21,11 @@ from tokolytics.session import materialize
 THRESHOLD = 0.93
 # The estimate's error bound in standard deviations; a pair is missed once in some 10^6.
 DEVIATIONS = 5.0
-# Labels with more different vectors are searched in buckets of about this many.
-BUCKET_ROWS = 2048
-# Share of links that the buckets may miss at most.
-MISSED = 0.001
-_MAX_BITS = 24
+# Different vectors of a label that are compared in one task, with each other or with as many others, about.
+BLOCK_ROWS = 4096
 _SEED = 20
 
 
-def bucket_tables(bits: int, threshold: float) -> int:
-    """Tables of ``bits`` sign bits needed to find all but MISSED of the pairs at the threshold."""
-    if bits == 0:
-        return 1
-    same = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log(MISSED) / math.log(1 - same))
-
-
-def _buckets(vectors: np.ndarray, bits: int, threshold: float) -> np.ndarray:
-    """Bucket of every vector in each table: signs towards random directions."""
-    tables = bucket_tables(bits, threshold)
-    draw = np.random.default_rng([_SEED, bits, vectors.shape[1]]).standard_normal((vectors.shape[1], tables * bits))
-    signs = (vectors @ draw > 0).reshape(len(vectors), tables, bits)
-    return signs @ (1 << np.arange(bits, dtype=np.int64))
-
-
 def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng([_SEED, size]).standard_normal((size, size)))[0]
 
@@ -79,7 +60,7 @@ def _roots(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD,
-                           bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links between vectors of equal label whose cosine reaches ``threshold``.
 
     ``vectors`` has vec_id, embedding and label.  Returns for every row vec_id, n_links
@@ -87,8 +68,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD,
     to, itself included).  A NULL label, a vector that is NULL or all zero, or one with
     a NULL or non-finite component links with nothing; neither do vectors of different
     lengths.  Equal vectors are compared once and counted as often as they occur.
-    Labels with up to ``bucket_rows`` different vectors are searched in full, larger
-    ones in buckets of several tables that miss at most one link in a thousand.
+    Every two different vectors of a label are compared, in blocks of about ``block_rows``.
     """
     sound = (F.col("label").isNotNull()
              & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -101,47 +81,25 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD,
         rows.where(F.col("key").isNotNull()).groupBy("key", "label", F.size("embedding").alias("length")).agg(
             F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")),
         "vector_classes")
-    counts = classes.groupBy("label", "length").agg(F.count(F.lit(1)).alias("rows"))
-    bits = F.least(F.lit(_MAX_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("rows") / bucket_rows)))).cast("int")
-
-    @F.pandas_udf("array<long>")
-    def buckets(embeddings: pd.Series, bits: pd.Series) -> pd.Series:
-        out: list = [None] * len(bits)
-        groups = pd.DataFrame({"bits": bits, "length": embeddings.map(len)}).groupby(["bits", "length"]).indices
-        for (n, _), at in groups.items():
-            found = _buckets(np.stack(embeddings.iloc[at]).astype(np.float64), n, threshold)
-            for i, row in zip(at, found):
-                out[i] = row.tolist()
-        return pd.Series(out)
-
-    keyed = materialize(classes.join(counts.withColumn("bits", bits), ["label", "length"]).withColumn(
-        "buckets", buckets("embedding", "bits")), "vector_buckets")
-    dealt = keyed.select("node", "copies", "label", "length", "embedding", "buckets",
-                         F.posexplode("buckets").alias("table", "bucket"))
-    # A bucket with many rows is cut into blocks, and every two blocks meet in a task of their own.
-    full = keyed.select("label", "length", F.posexplode("buckets").alias("table", "bucket")).groupBy(
-        "label", "length", "table", "bucket").agg(F.ceil(F.count(F.lit(1)) / (2 * bucket_rows)).alias("blocks"))
+    # A label with many vectors is cut into blocks, and every two blocks meet in a task of their own.
+    sizes = classes.groupBy("label", "length").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))
-    met = dealt.join(full, ["label", "length", "table", "bucket"]).withColumn("block", block).withColumn(
+    met = classes.join(sizes, ["label", "length"]).withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("node", "copies", "embedding", "buckets", "label", "length", "table", "bucket", "block",
+    met = met.select("node", "copies", "embedding", "label", "length", "block",
                      F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", kind="stable")
         unit = np.stack(group["embedding"]).astype(np.float64)
         unit /= np.linalg.norm(unit, axis=1)[:, None]
-        p, q, table = (int(group[c].iloc[0]) for c in ("p", "q", "table"))
+        p, q = int(group["p"].iloc[0]), int(group["q"].iloc[0])
         left = np.flatnonzero(group["block"].to_numpy() == p)
         right = np.flatnonzero(group["block"].to_numpy() == q)
         i, j = close_pairs(unit[left], unit[right], threshold) if len(left) and len(right) else (left[:0], left[:0])
         i, j = left[i], right[j]
         once = i < j if p == q else np.ones(len(i), bool)
         i, j = i[once], j[once]
-        # A pair counts in the first table in which its buckets are equal.
-        seen = np.stack(group["buckets"])[:, :table]
-        first = ~(seen[i] == seen[j]).any(axis=1)
-        i, j = i[first], j[first]
         links, copies = np.zeros(len(group), np.int64), group["copies"].to_numpy()
         np.add.at(links, i, copies[j])
         np.add.at(links, j, copies[i])
@@ -149,7 +107,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD,
         found = pd.DataFrame({"node": nodes, "links": links, "root": nodes[_roots(len(group), i, j)]})
         return found[links > 0]
 
-    found = materialize(met.groupBy("label", "length", "table", "bucket", "p", "q").applyInPandas(
+    found = materialize(met.groupBy("label", "length", "p", "q").applyInPandas(
         compare, "node long, links long, root long"), "vector_links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
