@@ -185,8 +185,30 @@ def test_quality_rejects_noise_and_keeps_the_rest(spark):
 
 
 def test_quality_model_probabilities_sum_to_one(spark):
-    model = quality.train(spark.createDataFrame([("ab abc. b ab",), ("cab ba",)], "text string"))
-    letters = {g for g in model if len(g) == 1 and model[g][0] > -np.inf}
-    get = quality.WordSurprise(model, quality.ORDER)
-    assert get["\nab"] < get["\nbb"]
-    assert sum(np.exp(model[g][0]) for g in letters) + np.exp(model["unknown"][0]) == pytest.approx(1.0)
+    table, unknown = quality.train(spark.createDataFrame([("ab abc. b ab",), ("cab ba",)], "text string"))
+    letters = [p for g, p in zip(table["gram"].to_pylist(), table["p"].to_pylist()) if len(g) == 1 and p is not None]
+    nats, characters = quality.Surprise(table, unknown).of(["ab", " bb\n", None, " "])
+    assert nats[0] < nats[1] and characters.tolist() == [3, 3, 0, 0]
+    assert sum(np.exp(letters)) + np.exp(unknown) == pytest.approx(1.0)
+
+
+def test_quality_rejects_repeated_ordinary_words(spark):
+    import random
+
+    rng = random.Random(5)
+    words = sorted(set(sentence(rng, 40).split()))
+    follow = {w: rng.sample([x for x in words if x != w], 3) for w in words}
+
+    def text(length: int) -> str:
+        out = [rng.choice(words)]
+        while len(out) < length:
+            out.append(rng.choice(follow[out[-1]]))
+        return " ".join(out)
+
+    # Junk made up for the test: one ordinary word over and over.
+    junk = [(1000 + i, " ".join([w] * 60), "en") for i, w in enumerate(w for w in words if len(w) > 4)]
+    docs = spark.createDataFrame([(i, text(80), "en") for i in range(300)] + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs, labels).collect()}
+    assert not any(kept[r[0]] for r in junk)
+    assert sum(not kept[i] for i in range(300)) <= 6
