@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 import tokolytics
 from tokolytics.llm import (
+    collocations,
     embeddings,
     imatch,
+    language_id,
     language_model,
     mixing,
     packing,
@@ -126,3 +128,17 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is kept."""
     return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, told by a network that learns from three quarters of the labelled documents."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

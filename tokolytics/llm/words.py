@@ -81,10 +81,10 @@ def word_table(texts: pa.Array, lower: bool = False) -> WordTable:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return WordTable(_hashes(data, starts, ends), np.searchsorted(starts, offsets), data[ends - 1])
+    return WordTable(hash_ranges(data, starts, ends), np.searchsorted(starts, offsets), data[ends - 1])
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash the byte ranges eight bytes at a time."""
     lanes = np.ndarray((len(data) - 7,), "<u8", buffer=data, strides=(1,))
     left = ends - starts
