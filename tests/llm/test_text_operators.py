@@ -144,3 +144,14 @@ def test_probabilities_of_known_and_unknown_words_sum_to_one(spark, docs):
     ends = {i: scores[i] for i in scores if i >= 1000}
     assert all(s < 0 for s in ends.values())
     assert sum(10 ** s for s in ends.values()) + 10 ** scores[999] < 1.0
+
+
+def test_ids_follow_the_tokenizer_with_its_defaults():
+    """Special tokens, odd white space and words met again get the ids of a separately loaded tokenizer."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|> b", "<|endoftext|>", "x  y ", "", " ", "one two one", "é  ñ", "a \x0b b", "two\n one"] * 2
+    ids = packing.TokenIds(packing.read_tokenizer())
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in ids.encode(texts)] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert np.frombuffer(ids.encode(["<|endoftext|>"])[0], "<u4").tolist() == [50256]

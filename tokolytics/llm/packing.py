@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tokolytics.llm.words import slices
+
 # Sequences that one task keeps open for further pieces.
 OPEN_SEQUENCES = 4096
 # Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# New words that are tokenized as one text.
+WORDS_TOGETHER = 1000
 
 # A space followed by other than white space always begins a new word of the tokenizer.
 _CUT = re.compile(r" (?=\S)")
-_RUN = re.compile(r" (?!\S)")
+_RUN = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|$)"
 
 
 class TokenIds:
@@ -39,37 +43,80 @@ class TokenIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # a special token's string is ordinary text
-        self.known: dict[str, bytes] = {}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added)) or "$^"
         names = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.spaced = np.zeros(max(names.values()) + 1, bool)  # tokens that begin with a space
+        self.spaced = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)  # tokens that begin with a space
         self.spaced[[i for name, i in names.items() if name.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # number of each word that follows a space
+        # Ids of all numbered words one after the other, and where each word's begin.
+        self.ids, self.first = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
         """Ids of each text, as the tokenizer gives them for the whole text."""
-        parts = [_CUT.split(text) if _RUN.search(text) else text.split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(list({word for words in parts for word in words[1:]} - self.known.keys()))
-        heads = self._ids([words[0] for words in parts])
-        return [head + b"".join(map(self.known.__getitem__, words[1:])) for head, words in zip(heads, parts)]
+        texts = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        if len(self.first) > REMEMBERED_WORDS:
+            self._forget()
+        lists = self._words(texts)
+        heads = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        words = lists.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self._learn([word for word in different if word not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[words.indices.to_numpy()]
+        # A text's first word has no space before it.
+        number[heads] = self._add(self._ids(words.take(pa.array(heads)).to_pylist()))
+        length = np.diff(self.first)[number]
+        ends = np.cumsum(length)
+        place = np.repeat(self.first[number] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+        raw = self.ids[place].tobytes()
+        cuts = 4 * np.append(0, ends)[np.append(heads, len(number))]
+        found = [raw[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+        # Texts with special tokens are not made of words alone.
+        for i in np.flatnonzero(pc.match_substring_regex(texts, self.added)).tolist():
+            (found[i],) = self._ids([texts[i].as_py()])
+        return [ids if isinstance(ids, bytes) else ids.tobytes() for ids in found]
+
+    @staticmethod
+    def _words(texts: pa.Array) -> pa.ListArray:
+        """Each text's words, without the space before them."""
+        odd = np.asarray(pc.match_substring_regex(texts, _RUN))
+        if not odd.any():
+            return pc.split_pattern(texts, " ")
+        plain = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        others = pa.array([_CUT.split(text) for text in texts.filter(pa.array(odd)).to_pylist()], plain.type)
+        return pa.concat_arrays([plain, others]).take(pa.array(np.argsort(np.argsort(odd, kind="stable"))))
+
+    def _add(self, ids: list[np.ndarray], lengths: list[np.ndarray] | None = None) -> np.ndarray:
+        """Number further words; ``ids`` holds those of one word each, or of several with their ``lengths``."""
+        sizes = np.concatenate([self.first[:0], *(lengths or [[len(x)] for x in ids])]).astype(np.int64)
+        numbers = np.arange(len(sizes)) + len(self.first) - 1
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, *ids])
+        return numbers
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that follow a space."""
+        # Most words hold no space and are tokenized together: a token that begins with a space begins the next one.
         plain = [word for word in words if " " not in word]
-        # One call for all: a token that begins with a space begins the next word.
-        (found,) = self.tokenizer.encode_batch_fast(["".join(" " + word for word in plain)], add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        starts = 4 * np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(plain):
-            cuts, raw = [*starts.tolist(), 4 * len(ids)], ids.tobytes()
-            self.known.update((word, raw[a:b]) for word, a, b in zip(plain, cuts, cuts[1:]))
-            words = [word for word in words if " " in word]
-        self.known.update(zip(words, self._ids([" " + word for word in words])))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        others = [word for word in words if " " in word]
+        parts = [plain[i:i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)]
+        names, ids, lengths = [], [], []
+        for part, found in zip(parts, self._ids(["".join([" " + word for word in part]) for part in parts])):
+            starts = np.flatnonzero(self.spaced[found])
+            if len(starts) == len(part):
+                names += part
+                ids.append(found)
+                lengths.append(np.diff(starts, append=len(found)))
+            else:
+                others += part
+        self.known.update(zip(names, self._add(ids, lengths).tolist()))
+        self.known.update(zip(others, self._add(self._ids([" " + word for word in others])).tolist()))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 _encoders: dict[int, TokenIds] = {}
@@ -92,18 +139,18 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
     key = zlib.crc32(tokenizer_json.encode())
-    end = np.array([end_id], "<u4").tobytes()
+    last = np.array([end_id], "<u4").tobytes()
     width = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
             _encoders[key] = TokenIds(shared.value)
         for batch in batches:
-            for begin in range(0, len(batch), 1000):
-                rows = batch.slice(begin, 1000)
+            for begin, end in slices(batch.column("text")):
+                rows = batch.slice(begin, end - begin)
                 row, piece, start, length, ids = [], [], [], [], []
-                for i, text_ids in enumerate(_encoders[key].encode(rows.column("text").to_pylist())):
-                    text_ids += end
+                for i, text_ids in enumerate(_encoders[key].encode(rows.column("text"))):
+                    text_ids += last
                     at = [0, *range(len(text_ids) % width or width, len(text_ids), width), len(text_ids)]
                     for n, (a, b) in enumerate(zip(at, at[1:])):
                         row.append(i)
