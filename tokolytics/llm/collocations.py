@@ -1,17 +1,17 @@
 """Phrases of two and three words that occur together more often than their parts suggest.
 
-Every language has its own counts.  Tasks count words and phrases by 64-bit numbers that
-stand for a word of a language, and send each phrase as the numbers of its words in prefix
-order.  A frequent phrase only has frequent parts, so after one aggregation small tables
-hold everything that scores need.  These tables are joined by merging sorted streams: in
-prefix order for a phrase's beginnings and the phrases that go on from it, in suffix order
-for its endings and the phrases that lead up to it.
+Every language has its own counts.  Tasks count phrases by 64-bit numbers that stand for a
+word of a language, and send them in blocks of sorted numbers, each for one small part of
+all phrases.  A frequent phrase only has frequent parts, so once the blocks of every part
+are merged, small tables hold everything that scores need.  These tables are joined by
+merging sorted streams: in prefix order for a phrase's beginnings and the phrases that go
+on from it, in suffix order for its endings and the phrases that lead up to it.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ COVERED = 50
 TOP = 2000
 # The language of documents without one.
 UNKNOWN = "und"
-# Texts are counted in slices of about this many bytes.
-SLICE = 8 << 20
+# Phrases are merged in parts that each stand for about this many bytes of text.
+PART_BYTES = 8 << 20
 
 # Kinds of bytes: part of a word, between words, between pieces of text that no phrase crosses.
 _KIND = np.zeros(256, np.uint8)
@@ -57,8 +57,11 @@ def _language_seeds(langs: pa.Array) -> np.ndarray:
     return np.array(seeds, np.uint64)[names.indices.to_numpy()]
 
 
-def _count(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-    """Different words (with text and language) and phrases (without) of some texts, and their counts."""
+def _split(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, ...]:
+    """All words of some texts: lower-cased bytes, where each word begins and ends, its text, piece and number.
+
+    Neighbouring words with equal piece numbers may form a phrase.
+    """
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
@@ -76,35 +79,61 @@ def _count(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
     edge = offsets[1:-1][offsets[1:-1] > 0] - 1
     ends[edge] = inside[1:-1][edge]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    if not len(starts):
-        return pa.RecordBatch.from_pylist([], _COUNTED)
     text = np.searchsorted(offsets, starts, side="right") - 1
-    words = mix(hash_ranges(data, starts, ends) + _language_seeds(langs)[text])
-    # Number of breaks before each word; words with equal numbers stand in the same piece of the same text.
-    piece = np.searchsorted(np.flatnonzero(kind == 2), starts) + text
+    piece = np.cumsum(kind == 2)[starts] + text
+    return data, starts, ends, text, piece, mix(hash_ranges(data, starts, ends) + _language_seeds(langs)[text])
+
+
+def _count_words(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
+    """Different words, their languages and counts."""
+    data, starts, ends, text, _, words = _split(texts, langs)
     at, n = _distinct(words)
     raw = data.tobytes()
     names = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-    parts = [(words[at], None, None, pa.array(names, pa.string()), langs.take(pa.array(text[at])), n)]
-    phrase = words
-    for more in (1, 2):
-        phrase = mix(phrase[:-1] * _STEP + words[more:])
-        whole = np.flatnonzero(piece[:-more] == piece[more:])
-        at, n = _distinct(phrase[whole])
-        at = whole[at]
-        order = np.argsort(words[at])  # prefix order, which also compresses well
-        at, n = at[order], n[order]
-        parts.append((words[at], words[at + 1], words[at + 2] if more == 2 else None, None, None, n))
-    columns = []
-    for column, kind in zip(zip(*parts), _COUNTED.types):
-        columns.append(pa.concat_arrays([
-            pa.nulls(len(part[-1]), kind) if values is None
-            else values if isinstance(values, pa.Array) else pa.array(values.view(np.int64)) for values, part in zip(column, parts)]))
-    return pa.RecordBatch.from_arrays(columns, schema=_COUNTED)
+    return pa.RecordBatch.from_arrays([pa.array(words[at].view(np.int64)), pa.array(names, pa.string()),
+                                       langs.take(pa.array(text[at])), pa.array(n)], names=["a", "word", "lang", "n"])
 
 
-_COUNTED = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("c", pa.int64()), ("word", pa.string()),
-                      ("lang", pa.string()), ("n", pa.int64())])
+def _key(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """A number for every phrase of the words a, b and c; c is 0 in phrases of two."""
+    return mix(mix(a * _STEP + b) * _STEP + c)
+
+
+def _count_phrases(texts: pa.Array, langs: pa.Array, parts: int) -> pa.RecordBatch:
+    """Blocks of different phrases and their counts, each in prefix order and for one of ``parts``."""
+    *_, piece, words = _split(texts, langs)
+    found = []
+    for more in (1, 2):
+        at = np.flatnonzero(piece[:-more] == piece[more:])
+        a, b, c = words[at], words[at + 1], words[at + 2] if more == 2 else np.zeros(len(at), np.uint64)
+        key = _key(a, b, c)
+        at, n = _distinct(key)
+        found.append((_part(key[at], parts), a[at], b[at], c[at], n.astype(np.uint32)))
+    part, *columns = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((columns[0], part))
+    part = part[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = np.append(first, len(part))
+    blocks = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((bounds * x.itemsize).astype(np.int32)),
+                                                              pa.py_buffer(x[order])]) for x in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), *blocks], names=["part", "a", "b", "c", "n"])
+
+
+def _part(key: np.ndarray, parts: int) -> np.ndarray:
+    """The part of all phrases that a key falls in."""
+    return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _frequent(blocks: pa.Table, least: int) -> pa.Table:
+    """Merge the blocks of one part and keep phrases that occur ``least`` times."""
+    a, b, c, n = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in zip("abcn", ["u8"] * 3 + ["u4"]))
+    key = _key(a, b, c)
+    order = np.argsort(key)
+    first = np.flatnonzero(np.append(True, key[order[1:]] != key[order[:-1]]))
+    total = np.add.reduceat(n[order].astype(np.int64), first)
+    at, total = order[first[total >= least]], total[total >= least]
+    return pa.table({"a": a[at].view(np.int64), "b": b[at].view(np.int64),
+                     "c": pa.array(c[at].view(np.int64), mask=c[at] == 0), "n": total})
 
 
 def _merge(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -132,21 +161,28 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     bytes.  Repeated rows count again; an empty table gives an empty one.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end in slices(batch.column("text"), SLICE):
-                yield _count(batch.column("text")[begin:end], batch.column("lang")[begin:end])
-
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    counted = texts.mapInArrow(count, "a long, b long, c long, word string, lang string, n long")
-    total = counted.groupBy(*counted.columns[:-1]).agg(F.sum("n").alias("n"))
-    # Rare words only count towards their language's total.
-    known = materialize(total.where((F.col("n") >= least) | F.col("b").isNull()), "phrases")
-
-    words = known.where((F.col("n") >= least) & F.col("b").isNull())
-    sizes = known.where("b is null").groupBy("lang").agg(F.sum("n").alias("size"))
-    pairs = known.where("b is not null and c is null").select("a", "b", "n")
-    triples = known.where("c is not null").select("a", "b", "c", "n")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+
+    def in_slices(count: Callable[[pa.Array, pa.Array], pa.RecordBatch]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for begin, end in slices(batch.column("text")):
+                    yield count(batch.column("text")[begin:end], batch.column("lang")[begin:end])
+
+        return run
+
+    counted = texts.mapInArrow(in_slices(_count_words), "a long, word string, lang string, n long")
+    every = materialize(counted.groupBy("a", "word", "lang").agg(F.sum("n").alias("n")), "words")
+    sizes = every.groupBy("lang").agg(F.sum("n").alias("size"))
+    words = every.where(F.col("n") >= least)
+
+    blocks = texts.mapInArrow(in_slices(lambda text, lang: _count_phrases(text, lang, parts)),
+                              "part long, a binary, b binary, c binary, n binary")
+    phrases = materialize(blocks.groupBy("part").applyInArrow(lambda table: _frequent(table, least), "a long, b long, c long, n long"), "phrases")
+    pairs = phrases.where("c is null").select("a", "b", "n")
+    triples = phrases.where("c is not null")
 
     first = words.select("a", F.col("n").alias("n_a"), F.col("word").alias("word_a"), "lang")
     second = words.select(F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("word").alias("word_b"))
