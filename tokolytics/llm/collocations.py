@@ -30,7 +30,7 @@ TOP = 2000
 # The language of documents without one.
 UNKNOWN = "und"
 # Phrases are merged in parts that each stand for about this many bytes of text.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 # Kinds of bytes: part of a word, between words, between pieces of text that no phrase crosses.
 _KIND = np.zeros(256, np.uint8)
@@ -84,56 +84,53 @@ def _split(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, ...]:
     return data, starts, ends, text, piece, mix(hash_ranges(data, starts, ends) + _language_seeds(langs)[text])
 
 
-def _count_words(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
+def _count_words(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
     """Different words, their languages and counts."""
     data, starts, ends, text, _, words = _split(texts, langs)
     at, n = _distinct(words)
     raw = data.tobytes()
     names = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-    return pa.RecordBatch.from_arrays([pa.array(words[at].view(np.int64)), pa.array(names, pa.string()),
-                                       langs.take(pa.array(text[at])), pa.array(n)], names=["a", "word", "lang", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(words[at].view(np.int64)), pa.array(names, pa.string()),
+                                      langs.take(pa.array(text[at])), pa.array(n)], names=["a", "word", "lang", "n"])
 
 
-def _key(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """A number for every phrase of the words a, b and c; c is 0 in phrases of two."""
-    return mix(mix(a * _STEP + b) * _STEP + c)
+def _key(beginning: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A number for the phrases made of a beginning (a word or a phrase) and a last word."""
+    return mix(beginning * _STEP + last)
 
 
-def _count_phrases(texts: pa.Array, langs: pa.Array, parts: int) -> pa.RecordBatch:
-    """Blocks of different phrases and their counts, each in prefix order and for one of ``parts``."""
+def _count_phrases(texts: pa.Array, langs: pa.Array, parts: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of different phrases of a size and their counts, each in prefix order and for one of ``parts``."""
     *_, piece, words = _split(texts, langs)
-    found = []
-    for more in (1, 2):
-        at = np.flatnonzero(piece[:-more] == piece[more:])
-        a, b, c = words[at], words[at + 1], words[at + 2] if more == 2 else np.zeros(len(at), np.uint64)
-        key = _key(a, b, c)
-        at, n = _distinct(key)
-        found.append((_part(key[at], parts), a[at], b[at], c[at], n.astype(np.uint32)))
-    part, *columns = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((columns[0], part))
-    part = part[order]
-    first = np.flatnonzero(np.diff(part, prepend=-1))
-    bounds = np.append(first, len(part))
-    blocks = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((bounds * x.itemsize).astype(np.int32)),
-                                                              pa.py_buffer(x[order])]) for x in columns]
-    return pa.RecordBatch.from_arrays([pa.array(part[first]), *blocks], names=["part", "a", "b", "c", "n"])
-
-
-def _part(key: np.ndarray, parts: int) -> np.ndarray:
-    """The part of all phrases that a key falls in."""
-    return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    beginning = words
+    for size in (2, 3):
+        at = np.flatnonzero(piece[:1 - size] == piece[size - 1:])
+        key = _key(beginning[:-1], words[size - 1:])
+        found, n = _distinct(key[at])
+        at = at[found]
+        part = ((key[at] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((beginning[at], part))
+        at, part = at[order], part[order]
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        bounds = np.append(first, len(part))
+        blocks = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((bounds * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+                  for x in (beginning[at], words[at + size - 1], n[order].astype(np.uint32))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), size)), pa.array(part[first]), *blocks],
+                                         names=["size", "part", "beginning", "last", "n"])
+        beginning = key
 
 
 def _frequent(blocks: pa.Table, least: int) -> pa.Table:
     """Merge the blocks of one part and keep phrases that occur ``least`` times."""
-    a, b, c, n = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in zip("abcn", ["u8"] * 3 + ["u4"]))
-    key = _key(a, b, c)
+    beginning, last, n = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
+                          for name, kind in (("beginning", "u8"), ("last", "u8"), ("n", "u4")))
+    key = _key(beginning, last)
     order = np.argsort(key)
     first = np.flatnonzero(np.append(True, key[order[1:]] != key[order[:-1]]))
     total = np.add.reduceat(n[order].astype(np.int64), first)
     at, total = order[first[total >= least]], total[total >= least]
-    return pa.table({"a": a[at].view(np.int64), "b": b[at].view(np.int64),
-                     "c": pa.array(c[at].view(np.int64), mask=c[at] == 0), "n": total})
+    return pa.table({"size": np.full(len(at), blocks["size"][0].as_py()), "key": key[at].view(np.int64),
+                     "beginning": beginning[at].view(np.int64), "last": last[at].view(np.int64), "n": total})
 
 
 def _merge(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -165,11 +162,11 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
 
-    def in_slices(count: Callable[[pa.Array, pa.Array], pa.RecordBatch]):
+    def in_slices(count: Callable[[pa.Array, pa.Array], Iterator[pa.RecordBatch]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for begin, end in slices(batch.column("text")):
-                    yield count(batch.column("text")[begin:end], batch.column("lang")[begin:end])
+                    yield from count(batch.column("text")[begin:end], batch.column("lang")[begin:end])
 
         return run
 
@@ -179,10 +176,14 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     words = every.where(F.col("n") >= least)
 
     blocks = texts.mapInArrow(in_slices(lambda text, lang: _count_phrases(text, lang, parts)),
-                              "part long, a binary, b binary, c binary, n binary")
-    phrases = materialize(blocks.groupBy("part").applyInArrow(lambda table: _frequent(table, least), "a long, b long, c long, n long"), "phrases")
-    pairs = phrases.where("c is null").select("a", "b", "n")
-    triples = phrases.where("c is not null")
+                              "size long, part long, beginning binary, last binary, n binary")
+    phrases = materialize(blocks.groupBy("size", "part").applyInArrow(
+        lambda table: _frequent(table, least), "size long, key long, beginning long, last long, n long"), "phrases")
+    pairs = phrases.where("size = 2").select("key", F.col("beginning").alias("a"), F.col("last").alias("b"), "n")
+    triples = materialize(_merge(
+        phrases.where("size = 3").select(F.col("beginning").alias("key"), F.col("last").alias("c"), "n"),
+        pairs.withColumnRenamed("n", "n_ab"), ["key"]).drop("key"), "triples")
+    pairs = pairs.drop("key")
 
     first = words.select("a", F.col("n").alias("n_a"), F.col("word").alias("word_a"), "lang")
     second = words.select(F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("word").alias("word_b"))
@@ -197,9 +198,8 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     short = free.select("lang", F.concat_ws(" ", "word_a", "word_b").alias("phrase"), F.col("n").alias("a"),
                         F.col("n_a").alias("l"), F.col("n_b").alias("r"), _score(F.col("n"), F.col("n_a"), F.col("n_b")).alias("score"))
 
-    beginning = pairs.withColumnRenamed("n", "n_ab")
     ending = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("n").alias("n_bc"))
-    named = _merge(_merge(_merge(triples, first, ["a"]), beginning, ["a", "b"]), ending, ["b", "c"])
+    named = _merge(_merge(triples, first, ["a"]), ending, ["b", "c"])
     named = _merge(_merge(named, second.drop("n_b"), ["b"]), third, ["c"])
     cuts = [F.struct(_score(F.col("n"), F.col(left), F.col(right)).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
             for k, left, right in ((1, "n_a", "n_bc"), (2, "n_ab", "n_c"))]
