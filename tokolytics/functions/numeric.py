@@ -60,9 +60,9 @@ def round_ratio(num: Column, den: Column, digits: int = 2, times: int = 1) -> Co
     is 0 or NULL or ``num`` is NULL.  Returns a double holding the rounded value.
     """
     scale = 10 ** digits
-    large = F.abs(num.cast("double")) >= LARGEST_EXACT
+    large = F.greatest(F.abs(num.cast("double")), F.abs(den.cast("double"))) >= LARGEST_EXACT
     n = money(F.when(~large, num)) * F.lit(times)
-    d = money(den)
+    d = money(F.when(~large, den))
     twice_den = F.nullif(money(F.abs(d) * F.lit(2)), F.lit(0).cast(MONEY))
     magnitude = F.call_function("div", money(F.abs(n) * F.lit(2 * scale) + F.abs(d)), twice_den)
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
@@ -86,6 +86,16 @@ def ratio(num: Column, den: Column, times: int = 1) -> Column:
     return (money(num) * F.lit(times)).cast("double") / F.nullif(money(den), F.lit(0).cast(MONEY)).cast("double")
 
 
+def ratio_of_means(num: Column, num_count: Column, den: Column, den_count: Column) -> Column:
+    """100 x mean / mean from sums and counts, to 2 decimals; NULL if a mean is missing or the second is 0."""
+    large = F.greatest(F.abs(num.cast("double")), F.abs(den.cast("double"))) >= LARGEST_EXACT
+    part = lambda total, count: money(F.when(~large, total)) * F.when(~large, count).cast("decimal(15,0)")
+    exact = round_ratio(part(num, den_count), part(den, num_count), 2, 100)
+    mean = lambda total, count: total.cast("double") / F.nullif(count, F.lit(0))
+    rough = F.round(100 * mean(num, num_count) / F.nullif(mean(den, den_count), F.lit(0.0)), 2)
+    return F.when(num_count > 0, F.when(large, rough).otherwise(exact))
+
+
 def round_half_away(col: Column, digits: int = 0) -> Column:
     """Round a double to ``digits`` decimals, halves away from zero."""
     return F.round(col, digits)

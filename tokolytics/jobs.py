@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokolytics.plans import category as C
 from tokolytics.plans import checks as K
 from tokolytics.plans import eda as E
+from tokolytics.plans import history as H
 from tokolytics.plans import marts as MT
 from tokolytics.plans import payment as P
 from tokolytics.plans import pipeline as PL
@@ -25,6 +26,7 @@ from tokolytics.plans import writeup as W
 from tokolytics.plans.context import order_data
 from tokolytics.session import dataset_tag, output_root
 from tokolytics.sources.exports import parse_export_files
+from tokolytics.streaming.late_exports import arrival_report, current_orders, start_export_stream
 from tokolytics.streaming.order_stream import STREAM_COLUMNS, read_stream_table, start_order_stream
 
 
@@ -75,6 +77,38 @@ def stream_order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_stream_table(spark, table).select(*STREAM_COLUMNS)
 
 
+def stream_late_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all export files in order of arrival, write the order table and return what each file changed."""
+    root = f"{output_root(spark, source_dir)}/stream/late_exports"
+    checkpoint = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    checkpoint = f"{checkpoint.rstrip('/')}/late-{dataset_tag(source_dir)}" if checkpoint else f"{root}/_checkpoint"
+    aliases = order_data(spark, source_dir).rules.payment_aliases
+    start_export_stream(spark, f"{source_dir.rstrip('/')}/export_files.parque[t]", aliases, root, checkpoint).awaitTermination()
+    PL.store_for(spark, source_dir).write(current_orders(spark, root), "exported_orders")
+    return arrival_report(spark, root)
+
+
+# ---- what successive exports say about the same orders ---------------------------
+
+def _exported(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/export_files.parquet")
+    return H.exported_orders(files, order_data(spark, source_dir).rules.payment_aliases)
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every version of each order with the time it was valid, and return its main columns."""
+    history = PL.store_for(spark, source_dir).write(H.order_history(_exported(spark, source_dir)), "order_history")
+    return history.select(*H.HISTORY_COLUMNS)
+
+
+def open_order_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.open_order_outcomes(_exported(spark, source_dir), order_data(spark, source_dir).rules.payment_groups)
+
+
+def monthly_trend_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.monthly_trend_revisions(_exported(spark, source_dir))
+
+
 # ---- profiling and checks --------------------------------------------------------
 
 def profile_raw_columns(spark, source_dir):
@@ -146,6 +180,10 @@ def build_order_model(spark, source_dir):
     return PL.build_order_model(spark, source_dir)
 
 
+def publish_order_views(spark, source_dir):
+    return PL.publish_order_views(spark, source_dir)
+
+
 def dim_date(spark, source_dir):
     return _model(spark, source_dir).dim_date
 

@@ -42,3 +42,16 @@ def full_duplicates(df: DataFrame) -> DataFrame:
         F.sum(F.col("_n") - 1).cast("long").alias("full_duplicates"),
     ).select(F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
              "distinct_rows", F.coalesce("full_duplicates", F.lit(0)).cast("long").alias("full_duplicates"))
+
+
+def content_digest(df: DataFrame) -> DataFrame:
+    """One row (row_count, digest) that two frames share if they hold the same rows, in any order.
+
+    All columns count, NULL equals NULL.  The digest adds up two 64-bit hashes of every
+    row, so rows need not be brought together to be compared.
+    """
+    # Hashes skip NULL values, so where they stand is hashed as well.
+    absent = F.concat(*[F.when(df[c].isNull(), "1").otherwise("0") for c in df.columns])
+    hashes = [F.xxhash64(absent, *df.columns), F.xxhash64(*reversed(df.columns), absent)]
+    added = [F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("string") for h in hashes]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws("/", *added).alias("digest"))

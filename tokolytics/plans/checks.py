@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
-from tokolytics.functions.numeric import MONEY, parse_double, sum_money
+from tokolytics.functions.numeric import money, parse_double, sum_money
 from tokolytics.functions.text import list_items
 from tokolytics.plans.model import FACT_COLUMNS, OrderModel
 
@@ -19,10 +19,11 @@ NON_NEGATIVE_COLUMNS = [
 
 def _as_text(col):
     """Number as text; whole numbers without a fraction, others without trailing zeros."""
-    dec = col.cast(MONEY)
+    dec = money(col)
     whole = F.floor(dec) == dec
-    return F.when(whole, F.floor(dec).cast("string")).otherwise(
-        F.regexp_replace(dec.cast("string"), r"0+$", ""))
+    text = F.when(whole, F.floor(dec).cast("string")).otherwise(F.regexp_replace(dec.cast("string"), r"0+$", ""))
+    # Numbers too large for the exact type are whole.
+    return F.when(col.isNotNull(), F.coalesce(text, F.format_string("%.0f", col.cast("double"))))
 
 
 def _stack(df: DataFrame, entries: list[tuple[str, object]], value_cast=None) -> DataFrame:

@@ -40,13 +40,14 @@ def normalise_status(raw_status):
     return F.when(raw_status.startswith(L.RETURN_WINDOW_PREFIX), F.lit(L.RETURN_WINDOW)).otherwise(raw_status)
 
 
-def clean_rows(raw: DataFrame, aliases: DataFrame, method_map: DataFrame | None = None) -> DataFrame:
+def clean_rows(raw: DataFrame, aliases: DataFrame, method_map: DataFrame | None = None,
+               keep: list[str] | None = None) -> DataFrame:
     """Raw rows typed and normalised, repeats still present (a narrow stage).
 
     Every value depends on its own row only, so distinct values of any clean column
     can be taken from here without first removing repeats.  ``method_map`` is the
     resolved ``(_raw_method, _method)`` map when already known; otherwise it is resolved
-    from the raw texts.
+    from the raw texts.  ``keep`` names further columns of ``raw`` that stay as they are.
     """
     if method_map is None:
         method_map = payment_method_map(raw, aliases)
@@ -55,6 +56,7 @@ def clean_rows(raw: DataFrame, aliases: DataFrame, method_map: DataFrame | None
     method = (F.when(F.col("metode_pembayaran").isNull(), F.lit(L.UNKNOWN_METHOD))
               .otherwise(F.coalesce(F.col("_method"), F.col("metode_pembayaran"))))
     return mapped.select(
+        *(keep or []),
         "order_id",
         parse_whole(F.col("total_qty")).alias("total_qty"),
         parse_double(F.col("total_weight_gr")).alias("total_weight_gr"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
 from tokolytics.functions import metrics as M
-from tokolytics.functions.numeric import mean_rounded, money, pct, round_ratio
+from tokolytics.functions.numeric import mean_rounded, pct, ratio_of_means
 from tokolytics.functions.text import list_items
 from tokolytics.operators.cooccurrence import pair_counts
 from tokolytics.operators.ranking import top_n, with_total
@@ -165,9 +165,7 @@ def shipping_kurir(model: OrderModel) -> DataFrame:
 
 def paid_share_of_estimate():
     """100 x mean paid / mean estimate, from sums and counts; NULL if the estimate mean is 0 or NULL."""
-    num = money(F.col("_paid")) * money(F.col("_est_n"))
-    den = money(F.col("_est")) * money(F.col("_paid_n"))
-    return F.when(F.col("_paid_n") > 0, round_ratio(num, den, 2, 100))
+    return ratio_of_means(F.col("_paid"), F.col("_paid_n"), F.col("_est"), F.col("_est_n"))
 
 
 def shipping_region_failure(model: OrderModel, min_count: int = 50) -> DataFrame:

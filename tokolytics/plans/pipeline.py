@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
+from tokolytics.operators.profile import content_digest
 from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
@@ -24,6 +25,25 @@ DIMENSIONS = ["dim_date", "dim_status", "dim_cancellation_reason", "dim_payment_
               "dim_shipping", "dim_category"]
 
 
+# Dimension rows with the labels that the rule tables give them; the named views read them.
+LABEL_TABLES = ["shipping_parsed", "location_regions"]
+
+# Views for analysts over the model tables of the same schema, whichever version is current.
+ORDER_VIEWS = {
+    "v_orders_region": """
+        SELECT f.order_id, f.date_key, f.total_qty, f.total_weight_gr, f.total_returned_qty, f.ongkir_dibayar_pembeli,
+               f.perkiraan_ongkos_kirim, f.total_pembayaran, f.flag_selesai_bayar_nol, l.provinsi,
+               l.kota_kabupaten AS kota_raw, l.kota_norm, l.region_group, s.status_group, p.payment_group,
+               r.cancel_reason_group, r.cancel_actor
+        FROM {schema}.fact_orders f
+        JOIN {schema}.location_regions l ON l.location_key = f.location_key
+        JOIN {schema}.dim_status s ON s.status_key = f.status_key
+        JOIN {schema}.dim_payment_method p ON p.payment_key = f.payment_key
+        JOIN {schema}.dim_cancellation_reason r ON r.cancel_reason_key = f.cancel_reason_key""",
+    "v_shipping_parsed": "SELECT shipping_key, opsi_pengiriman, kurir, tier_layanan FROM {schema}.shipping_parsed",
+}
+
+
 def store_for(spark: SparkSession, source_dir: str, area: str = "tables") -> TableStore:
     return TableStore(spark, f"{output_root(spark, source_dir)}/{area}", schema_name(source_dir, area))
 
@@ -65,8 +85,9 @@ def write_model(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
         tables[name] = store.write(getattr(model, name), name, max_files=1)
         # The fact and bridge take their keys from the dimension as written.
         model.__dict__[name] = tables[name]
-    for name in ("shipping_parsed", "location_regions"):
+    for name in LABEL_TABLES:
         model.__dict__.pop(name, None)
+        model.__dict__[name] = store.write(getattr(model, name), name, max_files=1)
     tables["bridge_order_category"] = store.write(model.bridge_order_category, "bridge_order_category")
     tables["fact_orders"] = store.write(model.fact_orders, "fact_orders")
     return tables
@@ -79,6 +100,24 @@ def build_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(store, MODEL_TABLES, "table_name")
 
 
+def publish_order_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the model, publish its named views, and compare them with the rows they stand for."""
+    data = order_data(spark, source_dir)
+    store = store_for(spark, source_dir)
+    model = model_on_clean_table(data, store)
+    write_model(model, store)
+    out = None
+    for name, query in ORDER_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{store.schema}`.{name} AS {query.format(schema=f'`{store.schema}`')}")
+        view = content_digest(spark.table(f"`{store.schema}`.{name}"))
+        want = content_digest(getattr(model, name.removeprefix("v_"))).select(F.col("row_count").alias("_rows"), F.col("digest").alias("_digest"))
+        part = view.crossJoin(want).select(  # one row each
+            F.lit(name).alias("view_name"), "row_count",
+            ((F.col("row_count") == F.col("_rows")) & (F.col("digest") == F.col("_digest"))).alias("same_content"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def build_marts_tables(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
     """Write each mart as its own table (one file each; marts are small)."""
     return {name: store.write(MART_BUILDERS[name](model), name, max_files=1) for name in MART_NAMES}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
@@ -10,7 +10,7 @@ from tokolytics.functions import metrics as M
 from tokolytics.functions.dates import year_month_of_key
 from tokolytics.functions.numeric import mean_rounded, money, pct, sum_money
 from tokolytics.functions.text import city_prefix_class
-from tokolytics.operators.ranking import top_n, with_running_sum, with_total
+from tokolytics.operators.ranking import top_n, with_running_sums, with_total
 from tokolytics.operators.similarity import similar_pairs
 from tokolytics.plans.model import OrderModel
 
@@ -73,18 +73,15 @@ def top_cities(model: OrderModel, n: int = 20) -> DataFrame:
 
 
 def city_concentration(model: OrderModel) -> DataFrame:
-    """Cities needed for half and four fifths of orders and of completed revenue.
-
-    Ranking and running sums run over the per-city aggregate, one small frame.
-    """
+    """Cities needed for half and four fifths of orders and of completed revenue."""
     cities = _city_kpis(model).select("provinsi", "kota_norm", money(F.col("_orders")).alias("orders"),
                                       F.col("_revenue").alias("revenue"))
     out = None
     for measure in ("orders", "revenue"):
         order = [F.desc(measure), F.asc("provinsi"), F.asc("kota_norm")]
-        ranked = cities.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
-        ranked = with_running_sum(ranked, "_run", measure, order)
-        ranked = with_total(ranked, "_total", measure)
+        ranked = with_running_sums(cities, order, {"_run": F.col(measure), "_rank": F.lit(1)})
+        totals = cities.agg(F.sum(measure).alias("_total"))
+        ranked = ranked.crossJoin(F.broadcast(totals))  # one row
         agg = ranked.agg(
             F.count(F.lit(1)).alias("total_cities"),
             F.min(F.when(F.col("_run") * 2 >= F.col("_total"), F.col("_rank"))).cast("long").alias("cities_for_50_pct"),
@@ -101,7 +98,7 @@ def province_scorecard(model: OrderModel) -> DataFrame:
     agg = model.orders_region.groupBy("provinsi", "region_group").agg(
         *M.kpi_aggregates(), M.count_where(F.col("payment_group") == L.COD).alias("_cod"))
     agg = with_total(with_total(agg, "_all", "_orders"), "_all_rev", "_revenue")
-    agg = with_running_sum(agg, "_cum_rev", "_revenue", [F.desc("_revenue"), F.asc("provinsi")])
+    agg = with_running_sums(agg, [F.desc("_revenue"), F.asc("provinsi"), F.asc("region_group")], {"_cum_rev": F.col("_revenue")})
     return agg.select(
         "provinsi", "region_group", F.col("_orders").alias("orders"), pct(F.col("_orders"), F.col("_all")).alias("pct_orders"),
         F.col("_completed").alias("completed_orders"), M.revenue_completed().alias("revenue_completed"),
@@ -132,7 +129,7 @@ def cancel_cod_split(model: OrderModel, min_count: int = 200) -> DataFrame:
         M.orders().alias("orders"), M.count_where(M.is_cancelled()).alias("cancelled"),
         M.count_where(cod).alias("cod_orders"), M.count_where(cod & M.is_cancelled()).alias("cod_cancelled"),
         M.count_where(F.col("cancel_reason_group") == L.UNPAID).alias("unpaid"))
-    sums = [F.sum(c).cast("long").alias(c) for c in ["orders", "cancelled", "cod_orders", "cod_cancelled", "unpaid"]]
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["orders", "cancelled", "cod_orders", "cod_cancelled", "unpaid"]]
     national = per_prov.agg(*sums).select(F.lit("ALL").alias("provinsi"), "*")
     rows = national.unionByName(per_prov.where(F.col("orders") >= min_count))
     non_cod = F.col("orders") - F.col("cod_orders")

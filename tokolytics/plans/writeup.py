@@ -14,7 +14,7 @@ from tokolytics.functions import labels as L
 from tokolytics.functions import metrics as M
 from tokolytics.functions.dates import year_month_of_key
 from tokolytics.functions.numeric import pct, ratio
-from tokolytics.operators.ranking import with_running_sum
+from tokolytics.operators.ranking import top_n
 from tokolytics.plans.marts import category as category_mart
 from tokolytics.plans.model import OrderModel
 
@@ -40,16 +40,17 @@ def cod_share_decomposition(model: OrderModel, month_start: str | None = None,
     per_group = ends.groupBy("g").agg(
         F.sum(F.when(is_s, F.col("n"))).alias("ns"), F.sum(F.when(is_s, F.col("c"))).alias("cs"),
         F.sum(F.when(is_e, F.col("n"))).alias("ne"), F.sum(F.when(is_e, F.col("c"))).alias("ce"))
-    per_group = per_group.withColumn("Ns", F.sum("ns").over(everywhere)).withColumn("Ne", F.sum("ne").over(everywhere)) \
-        .withColumn("Cs", F.sum("cs").over(everywhere)).withColumn("Ce", F.sum("ce").over(everywhere))
-    ws, we = ratio(F.col("ns"), F.col("Ns")), ratio(F.col("ne"), F.col("Ne"))
+    # Column names ignore case, so the totals need names of their own.
+    per_group = per_group.withColumns({f"all_{c}": F.sum(c).over(everywhere) for c in ("ns", "ne", "cs", "ce")})
+    ws, we = ratio(F.col("ns"), F.col("all_ns")), ratio(F.col("ne"), F.col("all_ne"))
     rs, re_ = ratio(F.col("cs"), F.col("ns")), ratio(F.col("ce"), F.col("ne"))
     terms = per_group.select(
         (ws * (re_ - rs) * 100).alias("within_s"), ((we - ws) * re_ * 100).alias("comp_s"),
         (we * (re_ - rs) * 100).alias("within_e"), ((we - ws) * rs * 100).alias("comp_e"),
-        ((ratio(F.col("Ce"), F.col("Ne")) - ratio(F.col("Cs"), F.col("Ns"))) * 100).alias("total"))
-    agg = terms.agg(F.first("total").alias("total"), F.sum("within_s").alias("within_s"), F.sum("comp_s").alias("comp_s"),
-                    F.sum("within_e").alias("within_e"), F.sum("comp_e").alias("comp_e"))
+        ((ratio(F.col("all_ce"), F.col("all_ne")) - ratio(F.col("all_cs"), F.col("all_ns"))) * 100).alias("total"))
+    # A group without orders in either month leaves its terms, and so the sums, unknown.
+    whole = lambda term: F.when(F.count(term) == F.count(F.lit(1)), F.sum(term)).alias(term)
+    agg = terms.agg(F.first("total").alias("total"), *[whole(term) for term in ("within_s", "comp_s", "within_e", "comp_e")])
     rows = F.array(
         F.struct(F.lit("start_weights").alias("weighting"), F.col("total").alias("total_change_pts"),
                  F.col("within_s").alias("within_pts"), F.col("comp_s").alias("composition_pts")),
@@ -126,14 +127,14 @@ def topk_share(model: OrderModel, entity: str | None = None) -> DataFrame:
             rev = model.orders_region.groupBy(F.col("provinsi").alias("name")).agg(M.completed_revenue().alias("rev"))
         elif ent == "category":
             rev = category_mart(model).select(F.col("category_name").alias("name"),
-                                              F.col("revenue_completed").cast("decimal(38,4)").alias("rev"))
+                                              F.col("revenue_completed").alias("rev"))
         else:
             raise ValueError("entity must be 'province' or 'category'")
-        order = [F.desc("rev"), F.asc("name")]
-        ranked = rev.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
-        ranked = with_running_sum(ranked, "_run", "rev", order)
-        agg = ranked.agg(F.count(F.lit(1)).alias("entities"), F.sum("rev").alias("_total"),
-                         *[F.max(F.when(F.col("_rank") <= k, F.col("_run"))).alias(f"_k{k}") for k in TOPK_SIZES])
+        # The leading groups are few, whatever the number of all.
+        top = top_n(rev, max(TOPK_SIZES), [F.desc("rev"), F.asc("name")]).withColumn(
+            "_rank", F.row_number().over(Window.orderBy(F.desc("rev"), F.asc("name"))))
+        leading = top.agg(*[F.sum(F.when(F.col("_rank") <= k, F.col("rev"))).alias(f"_k{k}") for k in TOPK_SIZES])
+        agg = rev.agg(F.count(F.lit(1)).alias("entities"), F.sum("rev").alias("_total")).crossJoin(leading)  # one row each
         rows = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_k{k}").alias("_top")) for k in TOPK_SIZES])
         part = agg.select(F.lit(ent).alias("entity"), "entities", "_total", F.explode(rows).alias("r")).select(
             "entity", F.col("r.k").cast("int").alias("k"), F.col("entities").cast("long").alias("entities"),

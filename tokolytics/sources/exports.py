@@ -7,13 +7,10 @@ job.
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of the raw order table, in export order.
@@ -62,6 +59,9 @@ EXPORT_HEADERS = {
     "order_date": "order_date",
 }
 
+# Code points that Unicode sets aside for a program's own use, so no text holds them.
+FIELD_END, RECORD_END = "\ufdd0", "\ufdd1"
+
 RULE_TABLE_NAMES = (
     "province_regions",
     "payment_aliases",
@@ -101,25 +101,39 @@ def read_order_exports(spark: SparkSession, path: str, fmt: str = "parquet") ->
     raise ValueError(f"unsupported export format: {fmt}")
 
 
-def parse_export_files(files: DataFrame) -> DataFrame:
-    """Raw order rows from whole CSV exports held as text in the column ``content``.
+def _unquoted(field: Column) -> Column:
+    """A field's value: outer quotes removed, doubled quotes single; NULL if nothing is left."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field), F.lit(""))
+
 
-    Columns are found by header text and may stand in any order.  Empty fields are NULL;
-    all other text stays as it is.  Each file is read by itself, so a task holds one at
-    a time; a NULL or empty file gives no rows.
+def export_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Records of whole CSV exports held as text in the column ``content``: ``keep``, record and the raw columns.
+
+    ``record`` numbers a file's records from 1.  Text between two quotes is inside a field,
+    so only commas and line breaks outside of them separate; those are first replaced by
+    characters that no text holds.  Columns are found by header text, in any order and
+    letter case.  Empty and missing fields are NULL, blank lines are no records, all other
+    text stays as it is.  A NULL or empty file gives no rows.
     """
+    keep = keep or []
+    part = lambda text, number: F.when(number % 2 == 0, F.replace(
+        F.regexp_replace(text, "\r\n?|\n", RECORD_END), F.lit(","), F.lit(FIELD_END))).otherwise(text)
+    marked = F.array_join(F.transform(F.split(F.regexp_replace("content", "^\ufeff", ""), '"'), part), '"')
+    lines = files.select(*keep, F.filter(F.split(marked, RECORD_END), lambda line: line != "").alias("_lines"))
+    names = F.transform(F.split(F.get("_lines", F.lit(0)), FIELD_END), lambda name: F.lower(
+        F.replace(F.coalesce(_unquoted(name), F.lit("")), F.lit(" "), F.lit("_"))))
+    rows = lines.withColumn("_names", names).select(*keep, "_names", F.posexplode("_lines").alias("record", "_line")).where("record > 0")
+    fields = rows.select(*keep, F.col("record").cast("long").alias("record"), "_names", F.split("_line", FIELD_END).alias("_fields"))
+    headers = {column: header.lower().replace(" ", "_") for header, column in EXPORT_HEADERS.items()}
+    # The place of a missing column is -1, which holds no field.
+    place = lambda column: F.greatest(F.array_position("_names", headers[column]), F.array_position("_names", column)).cast("int") - 1
+    return fields.select(*keep, "record", *[_unquoted(F.get("_fields", place(column))).alias(column) for column in RAW_COLUMNS])
+
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0).to_pylist():
-                records = csv.reader(io.StringIO(content or "", newline=""))
-                names = [EXPORT_HEADERS.get(h, h) for h in next(records, [])]
-                rows = [[field or None for field in record] for record in records if record]
-                fields = dict(zip(names, zip(*rows)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(fields.get(c, [None] * len(rows)), pa.string()) for c in RAW_COLUMNS], names=RAW_COLUMNS)
-
-    return files.select("content").mapInArrow(parse, raw_schema())
+def parse_export_files(files: DataFrame) -> DataFrame:
+    """Raw order rows from whole CSV exports held as text, every record of each; see ``export_records``."""
+    return export_records(files).drop("record")
 
 
 @dataclass(frozen=True)

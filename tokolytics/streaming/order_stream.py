@@ -29,7 +29,8 @@ STREAM_COLUMNS = [
 ]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path`` yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +47,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, aliases: DataFrame, table_path
     cleaned.count()
     try:
         fresh = cleaned
-        if _table_exists(spark, table_path):
+        if table_exists(spark, table_path):
             earlier = spark.read.parquet(table_path).where(F.col("batch_id") != batch_id).select("order_id")
             present = earlier.join(cleaned.select("order_id"), "order_id", "left_semi")
             fresh = cleaned.join(present, "order_id", "left_anti")
