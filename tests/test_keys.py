@@ -25,6 +25,12 @@ def test_range_numbering_equals_single_window(spark):
         got = with_surrogate_key(df, "k", ["provinsi", "kota"], distributed=distributed).collect()
         assert {(r["provinsi"], r["kota"]): r["k"] for r in got} == expected
         assert sorted(r["k"] for r in got) == list(range(1, len(values) + 1))
+    groups = df.withColumn("kind", F.length("kota") % 3)
+    for distributed in (False, True):
+        got = with_surrogate_key(groups, "k", ["provinsi", "kota"], distributed=distributed, within=["kind"]).collect()
+        for kind in {r["kind"] for r in got}:
+            own = [r for r in got if r["kind"] == kind]
+            assert {(r["provinsi"], r["kota"]): r["k"] for r in own} == _sorted_keys(own, ["provinsi", "kota"])
 
 
 def test_each_dimension_is_broadcast_by_its_own_size(spark, data_root):

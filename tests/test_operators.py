@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tokolytics.functions.numeric import pct, round_ratio
 from tokolytics.operators.cooccurrence import pair_counts, partner_counts
 from tokolytics.operators.rules import match_aliases, match_like_rules, match_prefix_rules
+from tokolytics.operators.profile import content_digest
+from tokolytics.operators.ranking import with_running_sums
 from tokolytics.operators.similarity import similar_pairs
 
 
@@ -146,3 +149,55 @@ def test_rules_match_long_texts(spark):
     found = match_like_rules(values, "t", like, "pattern", ["rule_id"], "label").collect()
     assert {r["t"]: r["label"] for r in found} == dict(zip(texts, ["J&T", "AB"]))
     assert match_like_rules(values, "t", like.limit(0), "pattern", ["rule_id"], "label").count() == 0
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_pairs_found_by_pieces_equal_all_pairs(spark, k):
+    # Names made up for the test, close to each other, of 0 to 9 characters; here even the shortest count as long.
+    rng = random.Random(k)
+    names = sorted({"".join(rng.choices("abß", k=rng.randint(0, 9))) for _ in range(150)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    want = {(a, b, levenshtein(a, b)) for i, a in enumerate(names) for b in names[i + 1:] if levenshtein(a, b) <= k}
+    for long_name in (0, 5):
+        assert {tuple(r) for r in similar_pairs(df, "name", k, long_name=long_name).collect()} == want
+
+
+def test_very_long_names_are_compared(spark):
+    rng = random.Random(1)
+    base = ["".join(rng.choices("abcdefgh ", k=1000)) for _ in range(20)]
+    edited = [b[:400] + "x" + b[401:700] + b[701:] for b in base]
+    df = spark.createDataFrame([(n,) for n in base + edited], "name string")
+    assert {(r.name_a, r.name_b, r.distance) for r in similar_pairs(df, "name", 3).collect()} == {
+        (min(a, b), max(a, b), 2) for a, b in zip(base, edited)}
+
+
+def test_pairs_of_large_sets(spark):
+    sets = [[f"i{n:05d}" for n in range(2000)], ["i00001", "i00002"], ["i00001", "i00002", "i00003"], ["i00001"]]
+    df = spark.createDataFrame([(s,) for s in sets], "items array<string>")
+    small = spark.createDataFrame([(s[:4],) for s in sets], "items array<string>")
+    want = {tuple(r) for r in pair_counts(small, "items").collect()}
+    assert {tuple(r) for r in pair_counts(small, "items", large_set=2).collect()} == want
+    found = pair_counts(df, "items")
+    assert found.count() == 2000 * 1999 // 2
+    assert found.where("item_a = 'i00001' and item_b = 'i00002'").first()["orders"] == 3
+
+
+def test_running_sums_over_ranges(spark):
+    rng = random.Random(2)
+    rows = [(i, rng.randint(0, 9), rng.choice([None, -3, 5, 10 ** 12])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, place int, value long").repartition(7)
+    found = with_running_sums(df, [F.desc("place"), F.asc("id")], {"total": F.col("value"), "rank": F.lit(1)}).collect()
+    total, want = None, {}
+    for rank, (i, _, value) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1):
+        total = total if value is None else (total or 0) + value
+        want[i] = (total, rank)
+    assert {r["id"]: (r["total"], r["rank"]) for r in found} == want
+    assert with_running_sums(df.limit(0), [F.asc("id")], {"rank": F.lit(1)}).collect() == []
+
+
+def test_digest_tells_contents_apart(spark):
+    digest = lambda rows: tuple(content_digest(spark.createDataFrame(rows, "a string, b string").repartition(3)).first())
+    rows = [("x", None), (None, "x"), ("y", "z"), ("y", "z")]
+    assert digest(rows) == digest(rows[::-1])
+    for other in ([("x", None), ("x", None), *rows[2:]], rows[:3], [*rows[:3], ("z", "y")], []):
+        assert digest(other) != digest(rows)

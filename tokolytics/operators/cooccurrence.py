@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokolytics.session import materialize
+
+# Items up to which a set's pairs are made within its own row.
+LARGE_SET = 64
+
 
 def _unordered_pairs(items: Column) -> Column:
     """Pairs (items[i], items[j]) with i < j of an array."""
@@ -27,15 +32,22 @@ def set_counts(sets: DataFrame, set_col: str) -> DataFrame:
     return sets.groupBy(set_col).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def pair_counts(sets: DataFrame, set_col: str) -> DataFrame:
+def pair_counts(sets: DataFrame, set_col: str, large_set: int = LARGE_SET) -> DataFrame:
     """Orders holding both items, per unordered pair: ``(item_a, item_b, orders)``.
 
     ``set_col`` holds each order's items as a sorted array without repeats, so
-    ``item_a < item_b``.
+    ``item_a < item_b``.  Sets of more than ``large_set`` items are paired by a join over
+    their items, so no row ever holds all pairs of a large one.
     """
     per_set = set_counts(sets.where(F.size(set_col) >= 2), set_col)
-    pairs = per_set.select(F.explode(_unordered_pairs(F.col(set_col))).alias("p"), "orders")
-    return (pairs.groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
+    small = per_set.where(F.size(set_col) <= large_set)
+    pairs = small.select(F.explode(_unordered_pairs(F.col(set_col))).alias("p"), "orders").select("p.a", "p.b", "orders")
+    # The sets are numbered once, so both sides of the join see the same numbers.
+    large = materialize(per_set.where(F.size(set_col) > large_set).withColumn("_set", F.monotonically_increasing_id()), "large_sets")
+    first = large.select("_set", "orders", F.posexplode(set_col).alias("_i", "a"))
+    second = large.select("_set", F.posexplode(set_col).alias("_j", "b"))
+    joined = first.join(second, "_set").where(F.col("_i") < F.col("_j")).select("a", "b", "orders")
+    return (pairs.union(joined).groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"))
             .agg(F.sum("orders").cast("long").alias("orders")))
 
 

@@ -9,6 +9,7 @@ from tokolytics.functions import labels as L
 from tokolytics.functions.numeric import money, parse_double, sum_money
 from tokolytics.functions.text import list_items
 from tokolytics.plans.model import FACT_COLUMNS, OrderModel
+from tokolytics.session import materialize
 
 # Numeric clean columns that must never be negative.
 NON_NEGATIVE_COLUMNS = [
@@ -79,8 +80,11 @@ def _named(df: DataFrame, name: str, item, value) -> DataFrame:
 
 def validate_order_model(model: OrderModel) -> DataFrame:
     """Grain, revenue, orphan keys, calendar, mapping groups and bridge totals of the star."""
-    fact = model.orders("status", "reason", "payment", "location", "shipping")
     keys = ["date_key", "status_key", "cancel_reason_key", "payment_key", "location_key", "shipping_key"]
+    # The orders are joined once; every check below reads the few columns it needs of the result.
+    fact = materialize(model.orders("status", "reason", "payment", "location", "shipping").select(
+        "order_id", *keys, "total_pembayaran", "status_group", "product_categories", "num_product_categories",
+        "cancel_actor", "cancel_reason_group", "payment_group"), "checked_orders")
     f = fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct("order_id").alias("fact_distinct_orders"),

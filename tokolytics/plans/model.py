@@ -22,7 +22,8 @@ from tokolytics.operators.calendar import day_series
 from tokolytics.operators.keys import with_surrogate_key
 from tokolytics.operators.lookup import sized
 from tokolytics.operators.rules import match_like_rules, match_prefix_rules
-from tokolytics.plans.inventory import days, value_inventory, values
+from tokolytics.plans.inventory import days, value_inventory
+from tokolytics.session import materialize_by
 from tokolytics.sources.exports import RuleTables
 
 FACT_COLUMNS = [
@@ -80,6 +81,17 @@ class OrderModel:
                                   F.col("order_date_clean"))
         return sized(inv, "inventory")
 
+    @cached_property
+    def keyed_values(self) -> dict[str, DataFrame]:
+        """The distinct values (a, b) of each dimension with their surrogate keys, numbered in one pass."""
+        kinds = ["status", "method", "reason", "location", "shipping", "category"]
+        numbered = with_surrogate_key(self.inventory.where(F.col("kind").isin(kinds)).drop("d"), "key", ["a", "b"], within=["kind"])
+        return materialize_by(numbered, "kind", kinds, "keyed_values")
+
+    def _keyed(self, kind: str, key: str, *names: str) -> DataFrame:
+        named = [F.col(column).alias(name) for column, name in zip("ab", names)]
+        return self.keyed_values[kind].select(F.col("key").alias(key), *named)
+
     # ---- dimensions -------------------------------------------------------------
 
     @cached_property
@@ -103,15 +115,14 @@ class OrderModel:
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        v = values(self.inventory, "status", "status_pesanan").where(F.col("status_pesanan").isNotNull())
-        keyed = with_surrogate_key(v, "status_key", ["status_pesanan"])
-        return sized(keyed.withColumn("status_group", status_group(F.col("status_pesanan"))))
+        rows = self._keyed("status", "status_key", "status_pesanan").where(F.col("status_pesanan").isNotNull())
+        return rows.withColumn("status_group", status_group(F.col("status_pesanan")))
 
     @cached_property
     def dim_cancellation_reason(self) -> DataFrame:
         text = F.col("alasan_pembatalan")
-        parsed = values(self.inventory, "reason", "alasan_pembatalan").select(
-            "alasan_pembatalan", cancel_actor(text).alias("cancel_actor"),
+        parsed = self._keyed("reason", "cancel_reason_key", "alasan_pembatalan").select(
+            "cancel_reason_key", "alasan_pembatalan", cancel_actor(text).alias("cancel_actor"),
             cancel_detail(text).alias("cancel_reason_detail"))
         groups = match_prefix_rules(parsed.select(F.col("cancel_reason_detail").alias("_detail")), "_detail",
                                     self.rules.reason_groups, "detail_text", "match_kind", "rule_id",
@@ -119,37 +130,27 @@ class OrderModel:
         joined = parsed.join(groups, parsed["cancel_reason_detail"] == groups["_detail"], "left")
         group = (F.when(F.col("cancel_actor") == L.NOT_CANCELLED, F.lit(L.NOT_CANCELLED))
                  .otherwise(F.coalesce(F.col("cancel_reason_group"), F.lit(L.UNMAPPED))))
-        out = joined.select("alasan_pembatalan", "cancel_actor", "cancel_reason_detail",
-                            group.alias("cancel_reason_group"))
-        keyed = with_surrogate_key(out, "cancel_reason_key", ["alasan_pembatalan"])
-        return sized(keyed)
+        return sized(joined.select("cancel_reason_key", "alasan_pembatalan", "cancel_actor", "cancel_reason_detail",
+                                   group.alias("cancel_reason_group")))
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
-        v = values(self.inventory, "method", "metode_pembayaran").where(F.col("metode_pembayaran").isNotNull())
+        rows = self._keyed("method", "payment_key", "metode_pembayaran").where(F.col("metode_pembayaran").isNotNull())
         groups = self.rules.payment_groups.select("metode_pembayaran", "payment_group")
-        mapped = v.join(groups, "metode_pembayaran", "left").select(
-            "metode_pembayaran", F.coalesce("payment_group", F.lit(L.UNMAPPED)).alias("payment_group"))
-        keyed = with_surrogate_key(mapped, "payment_key", ["metode_pembayaran"])
-        return sized(keyed)
+        return sized(rows.join(groups, "metode_pembayaran", "left").select(
+            "payment_key", "metode_pembayaran", F.coalesce("payment_group", F.lit(L.UNMAPPED)).alias("payment_group")))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        v = values(self.inventory, "location", "provinsi", "kota_kabupaten")
-        keyed = with_surrogate_key(v, "location_key", ["provinsi", "kota_kabupaten"])
-        return sized(keyed)
+        return self._keyed("location", "location_key", "provinsi", "kota_kabupaten")
 
     @cached_property
     def dim_shipping(self) -> DataFrame:
-        v = values(self.inventory, "shipping", "opsi_pengiriman")
-        keyed = with_surrogate_key(v, "shipping_key", ["opsi_pengiriman"])
-        return sized(keyed)
+        return self._keyed("shipping", "shipping_key", "opsi_pengiriman")
 
     @cached_property
     def dim_category(self) -> DataFrame:
-        v = values(self.inventory, "category", "category_name")
-        keyed = with_surrogate_key(v, "category_key", ["category_name"])
-        return sized(keyed)
+        return self._keyed("category", "category_key", "category_name")
 
     # ---- bridge and fact ---------------------------------------------------------
 

@@ -96,6 +96,25 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_by(df: DataFrame, column: str, values: list[str], name: str = "table") -> dict[str, DataFrame]:
+    """Compute ``df`` once and return its rows for each of ``values`` in ``column``, without that column.
+
+    One job writes them all, like ``materialize``; each part is then a table of its own
+    whose size Spark knows.
+    """
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark)
+    rest = df.drop(column)
+    if not shared:
+        whole = df.persist(StorageLevel.MEMORY_AND_DISK)
+        return {value: whole.where(whole[column] == value).select(*rest.columns) for value in values}
+    path = f"{shared.rstrip('/')}/tokolytics-tables/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(path)
+    found = {row[0] for row in spark.read.parquet(path).select(column).distinct().collect()}
+    return {value: spark.read.schema(rest.schema).parquet(f"{path}/{column}={value}") if value in found else rest.limit(0)
+            for value in values}
+
+
 def source_fingerprint(spark: SparkSession, folder: str) -> str:
     """Names, sizes and modification times of the files in ``folder``, hashed.
 
