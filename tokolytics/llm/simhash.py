@@ -85,6 +85,12 @@ def _first_key(a: Column, b: Column) -> Column:
     return F.when(F.bit_count(low) <= 1, place(low)).otherwise(place(high) + 32)
 
 
+def _spread(fingerprints: DataFrame) -> DataFrame:
+    """Deal out rows that are small now but become many each, so that all tasks share the work."""
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.repartition(tasks, "fingerprint")
+
+
 def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """Links (a, b) that connect all fingerprints differing in one or two bits.
 
@@ -94,7 +100,7 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
     two bits of each other, and each is linked with the smallest of them.  At most 65
     meet in a value, so the work stays in proportion and no connection is lost.
     """
-    index = fingerprints.select("fingerprint", F.explode(_masked_halves(F.col("fingerprint"))).alias("key"))
+    index = _spread(fingerprints).select("fingerprint", F.explode(_masked_halves(F.col("fingerprint"))).alias("key"))
     shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(index.join(shared, "key"), "fingerprint_index")
     few = members.where(F.col("size") <= large_bucket)
@@ -108,7 +114,7 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
         F.sequence(F.lit(0), F.lit(64)),
         lambda n: F.when(n == 64, F.col("fingerprint")).otherwise(
             F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), n))))
-    balls = (members.where(F.col("size") > large_bucket).select("fingerprint").distinct()
+    balls = (_spread(members.where(F.col("size") > large_bucket).select("fingerprint").distinct())
              .select("fingerprint", F.explode(changed).alias("value")))
     nearest = balls.groupBy("value").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last"))
     stars = balls.join(nearest.where("a < last"), "value").where(F.col("a") != F.col("fingerprint"))
