@@ -27,6 +27,8 @@ LEAST = 10
 COVERED = 50
 # Phrases returned for each language.
 TOP = 2000
+# Groups in which a language's phrases are ranked first.
+GROUPS = 64
 # The language of documents without one.
 UNKNOWN = "und"
 # Phrases are merged in parts that each stand for about this many bytes of text.
@@ -206,6 +208,9 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     long = named.withColumn("cut", F.least(*cuts)).select(
         "lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = short.union(long).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-    return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("size").alias("n"), "score")
+    # The best of each language come from the best of its groups, so the last step sees few phrases of even the largest one.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    phrases = short.union(long).withColumn("_group", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS)))
+    best = phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "_group").orderBy(*order))).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+    return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("size").alias("n"), "score")
