@@ -20,11 +20,13 @@ from tokolytics.plans import payment as P
 from tokolytics.plans import pipeline as PL
 from tokolytics.plans import profiling as PR
 from tokolytics.plans import region as R
+from tokolytics.plans import screening as SC
 from tokolytics.plans import shipping as S
 from tokolytics.plans import status as ST
+from tokolytics.plans import trend as T
 from tokolytics.plans import writeup as W
 from tokolytics.plans.context import order_data
-from tokolytics.session import dataset_tag, output_root
+from tokolytics.session import dataset_tag, materialize, output_root
 from tokolytics.sources.exports import parse_export_files
 from tokolytics.streaming.late_exports import arrival_report, current_orders, start_export_stream
 from tokolytics.streaming.order_stream import STREAM_COLUMNS, read_stream_table, start_order_stream
@@ -56,6 +58,14 @@ def load_order_exports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return PL.store_for(spark, source_dir).write(parse_export_files(files), "order_exports_csv")
 
 
+def screen_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every delivered file, write its faulty records to the quarantine table and count them."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/export_files.parquet")
+    records = materialize(SC.screen_records(files), "screened_records")
+    PL.store_for(spark, source_dir).write(records.where("size(faults) > 0").drop("missing_columns"), "quarantined_records")
+    return SC.screening_report(records)
+
+
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the typed, normalised, flagged clean order table."""
     data = order_data(spark, source_dir)
@@ -294,6 +304,11 @@ def mart_shipping_region_failure(spark, source_dir):
     return MT.shipping_region_failure(_model(spark, source_dir))
 
 
+def mart_order_cube(spark, source_dir):
+    """Write the mart that combines month, region, payment group and courier, and return it."""
+    return PL.store_for(spark, source_dir).write(MT.order_cube(_model(spark, source_dir)), "mart_order_cube", max_files=1)
+
+
 # ---- EDA ---------------------------------------------------------------------------
 
 def eda_monthly_orders(spark, source_dir):
@@ -324,6 +339,10 @@ def shipping_payment_correlation(spark, source_dir):
     return E.shipping_payment_correlation(_clean(spark, source_dir))
 
 
+def revenue_year_change(spark, source_dir):
+    return T.revenue_year_change(_clean(spark, source_dir))
+
+
 def payment_value_buckets(spark, source_dir):
     return E.payment_value_buckets(_clean(spark, source_dir))
 
@@ -546,6 +565,10 @@ def failure_by_courier(spark, source_dir):
     return S.failure_by_courier(_model(spark, source_dir))
 
 
+def courier_failure_adjusted(spark, source_dir):
+    return S.courier_failure_adjusted(_model(spark, source_dir))
+
+
 def weight_by_tier(spark, source_dir):
     return S.weight_by_tier(_model(spark, source_dir))
 

@@ -1,4 +1,4 @@
-"""The eleven pre-aggregated marts behind the dashboard.
+"""The eleven pre-aggregated marts behind the dashboard, and one that combines their dimensions.
 
 Each mart is a small aggregate of the star schema; every rate uses the shared KPI
 definitions.  Category marts take an order's categories from its own list, which is
@@ -7,14 +7,18 @@ exactly its bridge rows, so no order-level shuffle join is needed.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
 from tokolytics.functions import metrics as M
-from tokolytics.functions.numeric import mean_rounded, pct, ratio_of_means
+from tokolytics.functions.numeric import mean_rounded, pct, ratio_of_means, sum_money
 from tokolytics.functions.text import list_items
 from tokolytics.operators.cooccurrence import pair_counts
+from tokolytics.operators.lookup import sized
+from tokolytics.operators.quantiles import exact_quantiles
 from tokolytics.operators.ranking import top_n, with_total
 from tokolytics.plans.clean import CLEAN_ORDERS_CTE
 from tokolytics.plans.model import OrderModel
@@ -179,6 +183,44 @@ def shipping_region_failure(model: OrderModel, min_count: int = 50) -> DataFrame
     ).orderBy(F.desc("pct_pengiriman_gagal"), "region_group", "kurir")
 
 
+CUBE_DIMENSIONS = ["year_month", "region_group", "payment_group", "kurir"]
+EVERY = "ALL"
+
+
+def order_cube(model: OrderModel) -> DataFrame:
+    """Orders, revenue and median payment by month, region, payment group and courier, and by every subset of them.
+
+    A dimension that a row doesn't tell apart holds 'ALL'.  Orders are first folded to one
+    row per combination, and payments to one per combination and amount, so that only
+    these are repeated for the sixteen subsets.
+    """
+    regions = sized(model.rules.province_regions.select("provinsi", "region_group"))
+    f = model.orders("status", "payment", "shipping").join(regions, "provinsi", "left")
+    missing = {"kurir": L.NO_COURIER}
+    f = f.withColumns({name: F.coalesce(name, F.lit(missing.get(name, L.UNMAPPED))) for name in CUBE_DIMENSIONS})
+    cells = f.groupBy(*CUBE_DIMENSIONS, "status_group", "total_pembayaran").agg(M.orders().alias("_n"))
+    cells = sized(cells, "order_cells")
+
+    def subsets(df: DataFrame, *fixed: str) -> DataFrame:
+        kept = [c for size in range(len(CUBE_DIMENSIONS) + 1) for c in combinations(CUBE_DIMENSIONS, size)]
+        return df.groupingSets([[*map(F.col, c), *map(F.col, fixed)] for c in kept], *CUBE_DIMENSIONS, *fixed)
+
+    names = [F.coalesce(name, F.lit(EVERY)).alias(name) for name in CUBE_DIMENSIONS]
+    counted = lambda group: F.sum(F.when(F.col("status_group") == group, F.col("_n")).otherwise(0))
+    sums = cells.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("_n").alias("_orders"), counted(L.COMPLETED).alias("_completed"), counted(L.CANCELLED).alias("_cancelled"),
+        sum_money(F.when(M.is_completed(), F.col("total_pembayaran") * F.col("_n"))).alias("_revenue"))
+    totals = subsets(sums).agg(*[F.sum(c).alias(c) for c in ["_orders", "_completed", "_cancelled"]],
+                               F.coalesce(sum_money(F.col("_revenue")), F.lit(0.0)).alias("_revenue"))
+    paid = cells.where(M.is_completed() & F.col("total_pembayaran").isNotNull())
+    amounts = subsets(paid, "total_pembayaran").agg(F.sum("_n").alias("_n")).select(*names, "total_pembayaran", "_n")
+    medians = exact_quantiles(amounts, CUBE_DIMENSIONS, F.col("total_pembayaran"), [0.5], ["median_completed_payment"], F.col("_n"))
+    return totals.select(*names, "_orders", "_completed", "_cancelled", "_revenue").join(medians, CUBE_DIMENSIONS, "left").select(
+        *CUBE_DIMENSIONS, F.col("_orders").alias("jumlah_order"), F.col("_completed").alias("completed_orders"),
+        F.col("_cancelled").alias("cancelled_orders"), F.col("_revenue").alias("revenue_completed"), "median_completed_payment",
+        M.cancellation_rate().alias("cancellation_rate_pct"))
+
+
 MART_BUILDERS = {
     "mart_overview_kpi": overview_kpi,
     "mart_monthly_trend": monthly_trend,
@@ -232,3 +274,23 @@ FROM clean_orders, (SELECT count(*) AS n FROM clean_orders) t
 WHERE status_pesanan IS NOT NULL
 GROUP BY status_pesanan
 """
+
+ORDER_CUBE_SQL = CLEAN_ORDERS_CTE + """, labelled AS (
+    SELECT coalesce(strftime(o.order_date_clean, '%Y-%m'), 'Belum Terpetakan') AS year_month,
+           coalesce(r.region_group, 'Belum Terpetakan') AS region_group,
+           coalesce(p.payment_group, 'Belum Terpetakan') AS payment_group,
+           coalesce((SELECT arg_min(s.label, (s.priority, s.rule_id)) FROM shipping_rules s
+                     WHERE s.rule_kind = 'kurir' AND o.opsi_pengiriman LIKE s.like_pattern), 'Tidak disebutkan (generik)') AS kurir,
+           o.status_pesanan = 'Selesai' AS done, o.status_pesanan = 'Batal' AS cancelled, o.total_pembayaran AS paid
+    FROM clean_orders o
+    LEFT JOIN province_regions r ON r.provinsi = o.provinsi
+    LEFT JOIN payment_groups p ON p.metode_pembayaran = o.metode_pembayaran
+)
+SELECT coalesce(year_month, 'ALL') AS year_month, coalesce(region_group, 'ALL') AS region_group,
+       coalesce(payment_group, 'ALL') AS payment_group, coalesce(kurir, 'ALL') AS kurir, count(*) AS jumlah_order,
+       count(*) FILTER (WHERE done) AS completed_orders, count(*) FILTER (WHERE cancelled) AS cancelled_orders,
+       coalesce(sum(paid) FILTER (WHERE done), 0) AS revenue_completed,
+       quantile_cont(paid, 0.5) FILTER (WHERE done) AS median_completed_payment,
+       ((20000 * count(*) FILTER (WHERE cancelled) + count(*)) // (2 * count(*))) / 100.0 AS cancellation_rate_pct
+FROM labelled GROUP BY CUBE (year_month, region_group, payment_group, kurir)
+"""

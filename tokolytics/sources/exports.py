@@ -107,28 +107,52 @@ def _unquoted(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field), F.lit(""))
 
 
-def export_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Records of whole CSV exports held as text in the column ``content``: ``keep``, record and the raw columns.
+def _label(name: Column) -> Column:
+    """A header text in the form in which columns are found: lower case, underscores for spaces."""
+    return F.lower(F.replace(name, F.lit(" "), F.lit("_")))
+
+
+def _place(names: Column, column: str) -> Column:
+    """Index of a raw column among a file's labels; -1, which holds no field, if the file lacks it."""
+    header = {column: header for header, column in EXPORT_HEADERS.items()}[column]
+    return F.greatest(F.array_position(names, header.lower().replace(" ", "_")), F.array_position(names, column)).cast("int") - 1
 
-    ``record`` numbers a file's records from 1.  Text between two quotes is inside a field,
-    so only commas and line breaks outside of them separate; those are first replaced by
-    characters that no text holds.  Columns are found by header text, in any order and
-    letter case.  Empty and missing fields are NULL, blank lines are no records, all other
-    text stays as it is.  A NULL or empty file gives no rows.
+
+def split_exports(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every line of whole CSV exports held as text in the column ``content``: ``keep``, record, labels and fields.
+
+    ``record`` numbers a file's records from 1; the header is record 0, and a NULL file has
+    one row without record and fields.  Text between two quotes is inside a field, so only
+    commas and line breaks outside of them separate; those are first replaced by characters
+    that no text holds.  Blank lines are no records.  Fields keep their quotes.
     """
     keep = keep or []
     part = lambda text, number: F.when(number % 2 == 0, F.replace(
         F.regexp_replace(text, "\r\n?|\n", RECORD_END), F.lit(","), F.lit(FIELD_END))).otherwise(text)
     marked = F.array_join(F.transform(F.split(F.regexp_replace("content", "^\ufeff", ""), '"'), part), '"')
     lines = files.select(*keep, F.filter(F.split(marked, RECORD_END), lambda line: line != "").alias("_lines"))
-    names = F.transform(F.split(F.get("_lines", F.lit(0)), FIELD_END), lambda name: F.lower(
-        F.replace(F.coalesce(_unquoted(name), F.lit("")), F.lit(" "), F.lit("_"))))
-    rows = lines.withColumn("_names", names).select(*keep, "_names", F.posexplode("_lines").alias("record", "_line")).where("record > 0")
-    fields = rows.select(*keep, F.col("record").cast("long").alias("record"), "_names", F.split("_line", FIELD_END).alias("_fields"))
-    headers = {column: header.lower().replace(" ", "_") for header, column in EXPORT_HEADERS.items()}
-    # The place of a missing column is -1, which holds no field.
-    place = lambda column: F.greatest(F.array_position("_names", headers[column]), F.array_position("_names", column)).cast("int") - 1
-    return fields.select(*keep, "record", *[_unquoted(F.get("_fields", place(column))).alias(column) for column in RAW_COLUMNS])
+    labels = F.transform(F.split(F.get("_lines", F.lit(0)), FIELD_END), lambda name: _label(F.coalesce(_unquoted(name), F.lit(""))))
+    rows = lines.withColumn("labels", labels).select(*keep, "labels", F.posexplode_outer("_lines").alias("record", "_line"))
+    return rows.select(*keep, F.col("record").cast("long").alias("record"), "labels", F.split("_line", FIELD_END).alias("fields"))
+
+
+def raw_values() -> list[Column]:
+    """The raw columns of a row of ``split_exports``, found by header text; empty and missing fields are NULL."""
+    return [_unquoted(F.get("fields", _place(F.col("labels"), column))).alias(column) for column in RAW_COLUMNS]
+
+
+def missing_columns() -> Column:
+    """How many of the raw columns the header of a row's file lacks; all of them without a header."""
+    return sum((F.coalesce(_place(F.col("labels"), column), F.lit(-1)) < 0).cast("long") for column in RAW_COLUMNS)
+
+
+def export_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Records of whole CSV exports held as text in the column ``content``: ``keep``, record and the raw columns.
+
+    Columns are found by header text, in any order and letter case.  Empty and missing
+    fields are NULL, all other text stays as it is.  A NULL or empty file gives no rows.
+    """
+    return split_exports(files, keep).where("record > 0").select(*(keep or []), "record", *raw_values())
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
