@@ -101,6 +101,24 @@ def test_repeated_passages_go(docs):
     assert all(r["text"] == untouched[r["doc_id"]] for r in left.where("doc_id in (80, 81, 82, 83)").collect())
 
 
+def test_common_group_is_counted_by_windows(spark):
+    """A line of 16 words in many surroundings; some of them share more, up to whole windows."""
+    import random
+
+    rng = random.Random(4)
+    line, tail = sentence(rng, 16), sentence(rng, 60)
+    texts = [f"{sentence(rng, 30)} {line} {sentence(rng, 30) if i % 4 else ' '.join(tail.split()[:10 + i])}" for i in range(50)]
+    made = spark.createDataFrame(list(enumerate(texts + texts[1:3])), "doc long, text string").repartition(3)
+    found = {}
+    for limit in (1, 10_000):
+        rows = substring_dedup.repeated_windows(made, group_stretches=limit).distinct().collect()
+        found[limit] = {(r["doc"], r["begin"] + k) for r in rows for k in range(64) if r["mask"] >> k & 1}
+    words = [t.split() for t in texts + texts[1:3]]
+    count = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
+    expected = {(d, i) for d, w in enumerate(words) for i in range(len(w) - 34) if count[tuple(w[i:i + 35])] > 1}
+    assert expected and found[1] == expected and found[10_000] == expected
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix_sources(docs, (5, 2, 1), 1.5)
     rows = mixed.toPandas()

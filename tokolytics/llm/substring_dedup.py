@@ -3,7 +3,9 @@
 Passages that agree in ``window`` words also agree in the smallest hash among the
 shorter word groups inside them.  Stretches of text go to a shard by that hash, which
 brings equal passages together and leaves out text whose groups occur once.  Each shard
-builds an FM-index of its stretches and matches them against it.
+builds an FM-index of its stretches and matches them against it.  A group that stands in
+very many surroundings would fill a shard alone, so the windows around it are dealt out
+singly and counted.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ WINDOW = 35
 GROUP = 15
 # Different stretches that one shard indexes, about.
 SHARD_STRETCHES = 40_000
+# A word group with more different stretches than this is not left to one shard.
+GROUP_STRETCHES = 2_000
 
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _FIELDS = ["group", "stretch", "doc", "begin", "windows"]
@@ -81,8 +85,29 @@ def _candidates(texts: DataFrame, window: int, group: int) -> DataFrame:
     return materialize(found, "stretches")
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP,
-                     shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
+def _count_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """Masks of the windows that occur more than once among ``stretches``, counted by their hashes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").to_pylist()
+            lengths = np.array([len(w) // 4 for w in words], np.int64)
+            row = np.repeat(np.arange(len(words)), lengths)
+            hashes = sequence_hashes(np.frombuffer(b"".join(words), "<u4").astype(np.uint64), window)
+            inside = np.flatnonzero(row[:len(hashes)] == row[window - 1:]) if len(hashes) else np.zeros(0, np.int64)
+            owner = pa.array(row[inside])
+            place = inside - (np.cumsum(lengths) - lengths)[row[inside]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[inside].view(np.int64)), batch.column("stretch").take(owner), batch.column("copies").take(owner),
+                 pa.array(place.astype(np.int32))], names=["window", "stretch", "copies", "place"])
+
+    windows = stretches.select("stretch", "copies", "words").mapInArrow(cut, "window long, stretch long, copies long, place int")
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1")
+    return windows.join(repeated, "window", "left_semi").groupBy("stretch").agg(F.expr("bit_or(shiftleft(1L, place))").alias("mask"))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP, shard_stretches: int = SHARD_STRETCHES,
+                     group_stretches: int = GROUP_STRETCHES) -> DataFrame:
     """Where windows of ``window`` words occur more than once: doc, begin and a bit mask of window starts.
 
     ``docs`` has doc (a long that only equal texts may share) and text.
@@ -92,11 +117,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP,
     kinds = every.groupBy("group", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "begin", "windows")).alias("at"))
     kinds = materialize(kinds, "stretch_kinds")
-    common = kinds.groupBy("group").agg(F.sum("copies").alias("n")).where("n > 1").select("group")
-    kinds = materialize(kinds.join(common, "group", "left_semi"), "stretch_kinds")
+    common = kinds.groupBy("group").agg(F.sum("copies").alias("n"), (F.count("stretch") > group_stretches).alias("large")).where("n > 1")
+    kinds = materialize(kinds.join(common.drop("n"), "group"), "stretch_kinds")
 
     wanted = kinds.groupBy("at.doc").agg(F.collect_list(
-        F.struct("group", "stretch", "copies", "at.begin", "at.windows")).alias("wanted"))
+        F.struct("group", "large", "stretch", "copies", "at.begin", "at.windows")).alias("wanted"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +133,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP,
                 short = table.hashes.astype("<u4")
                 words = [short[a:a + n + window - 1].tobytes() for a, n in zip(first, rows.field("windows").to_numpy())]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.field("group"), rows.field("stretch"), rows.field("copies"), pa.array(words, pa.binary())],
-                    names=["group", "stretch", "copies", "words"])
+                    [*map(rows.field, ["group", "large", "stretch", "copies"]), pa.array(words, pa.binary())],
+                    names=["group", "large", "stretch", "copies", "words"])
 
     texts = docs.join(wanted, "doc").select(F.col("text").cast("binary").alias("text"), "wanted")
-    filled = materialize(texts.mapInArrow(read, "group long, stretch long, copies long, words binary"), "stretch_words")
+    filled = materialize(texts.mapInArrow(read, "group long, large boolean, stretch long, copies long, words binary"), "stretch_words")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if len(b)]
@@ -130,9 +155,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP,
         yield pa.RecordBatch.from_arrays([pa.array(shard.column("stretch").to_numpy()), pa.array(masks)],
                                          names=["stretch", "mask"])
 
-    shards = max(1, math.ceil(filled.count() / shard_stretches))
-    masks = filled.dropDuplicates(["group", "stretch"]).repartition(shards, "group").mapInArrow(
-        search, "stretch long, mask long").where("mask != 0")
+    filled = filled.dropDuplicates(["group", "stretch"])
+    dealt = filled.where("not large")
+    shards = max(1, math.ceil(dealt.count() / shard_stretches))
+    masks = dealt.repartition(shards, "group").mapInArrow(search, "stretch long, mask long").where("mask != 0")
+    masks = masks.unionByName(_count_windows(filled.where("large"), window))
     return every.join(materialize(masks, "stretch_masks"), "stretch").select("doc", "begin", "mask")
 
 
