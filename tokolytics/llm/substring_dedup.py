@@ -155,11 +155,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, group: int = GROUP,
         yield pa.RecordBatch.from_arrays([pa.array(shard.column("stretch").to_numpy()), pa.array(masks)],
                                          names=["stretch", "mask"])
 
-    filled = filled.dropDuplicates(["group", "stretch"])
-    dealt = filled.where("not large")
-    shards = max(1, math.ceil(dealt.count() / shard_stretches))
+    dealt, spread = (filled.where(part).dropDuplicates(["group", "stretch"]) for part in ("not large", "large"))
+    shards = max(1, math.ceil(filled.where("not large").count() / shard_stretches))
     masks = dealt.repartition(shards, "group").mapInArrow(search, "stretch long, mask long").where("mask != 0")
-    masks = masks.unionByName(_count_windows(filled.where("large"), window))
+    masks = masks.unionByName(_count_windows(spread, window))
     return every.join(materialize(masks, "stretch_masks"), "stretch").select("doc", "begin", "mask")
 
 
