@@ -57,6 +57,13 @@ def test_close_fingerprints_connect_all_within_two_bits(spark, large_bucket):
     assert groups(prints, [tuple(r) for r in found]) == groups(prints, close)
 
 
+@pytest.mark.parametrize("exploded", [simhash._shared_keys, simhash._stars])
+def test_exploded_fingerprints_do_not_pass_through_the_driver(spark, exploded):
+    few = spark.range(1000).withColumnRenamed("id", "fingerprint")
+    plan = exploded(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(docs):
     found = simhash.near_duplicates(docs).toPandas()
     assert len(found) == docs.count()

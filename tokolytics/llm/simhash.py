@@ -91,6 +91,30 @@ def _spread(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.repartition(tasks, "fingerprint")
 
 
+def _shared_keys(fingerprints: DataFrame) -> DataFrame:
+    """Index rows (key, fingerprint, size) of the keys that several fingerprints have.
+
+    Spark takes exploded rows to be as few as those they come from; without the hint it
+    would send the whole index through the driver.
+    """
+    index = _spread(fingerprints).select("fingerprint", F.explode(_masked_halves(F.col("fingerprint"))).alias("key"))
+    shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return index.hint("merge").join(shared, "key")
+
+
+def _stars(fingerprints: DataFrame) -> DataFrame:
+    """Links (a, b) from the smallest of all fingerprints that meet in a value, changed in one bit at most, to the others."""
+    changed = F.transform(
+        F.sequence(F.lit(0), F.lit(64)),
+        lambda n: F.when(n == 64, F.col("fingerprint")).otherwise(
+            F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), n))))
+    balls = _spread(fingerprints).select("fingerprint", F.explode(changed).alias("value"))
+    nearest = balls.groupBy("value").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last"))
+    # Exploded rows, as in the index.
+    stars = balls.hint("merge").join(nearest.where("a < last"), "value").where(F.col("a") != F.col("fingerprint"))
+    return stars.select("a", F.col("fingerprint").alias("b")).distinct()
+
+
 def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """Links (a, b) that connect all fingerprints differing in one or two bits.
 
@@ -100,9 +124,7 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
     two bits of each other, and each is linked with the smallest of them.  At most 65
     meet in a value, so the work stays in proportion and no connection is lost.
     """
-    index = _spread(fingerprints).select("fingerprint", F.explode(_masked_halves(F.col("fingerprint"))).alias("key"))
-    shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = materialize(index.join(shared, "key"), "fingerprint_index")
+    members = materialize(_shared_keys(fingerprints), "fingerprint_index")
     few = members.where(F.col("size") <= large_bucket)
     left = few.select("key", F.col("fingerprint").alias("a"))
     right = few.select(F.col("key").alias("other_key"), F.col("fingerprint").alias("b"))
@@ -110,15 +132,7 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
     pairs = left.join(right, (F.col("key") == F.col("other_key")) & (a < b)
                       & (F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
                       & (F.shiftright("key", 32) == _first_key(a, b))).select("a", "b")
-    changed = F.transform(
-        F.sequence(F.lit(0), F.lit(64)),
-        lambda n: F.when(n == 64, F.col("fingerprint")).otherwise(
-            F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), n))))
-    balls = (_spread(members.where(F.col("size") > large_bucket).select("fingerprint").distinct())
-             .select("fingerprint", F.explode(changed).alias("value")))
-    nearest = balls.groupBy("value").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last"))
-    stars = balls.join(nearest.where("a < last"), "value").where(F.col("a") != F.col("fingerprint"))
-    return pairs.union(stars.select("a", F.col("fingerprint").alias("b")).distinct())
+    return pairs.union(_stars(members.where(F.col("size") > large_bucket).select("fingerprint").distinct()))
 
 
 def _grouped(docs: DataFrame, shingle: int) -> DataFrame:
