@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tokolytics.operators.profile import full_duplicates
 from tokolytics.plans.model import OrderModel
 
 
@@ -18,6 +19,14 @@ def repeated(spark):
     return spark.createDataFrame(rows, "order_id string, note string")
 
 
+def test_full_duplicates_move_no_texts(spark, repeated):
+    more = repeated.union(spark.createDataFrame([(None, "b")], repeated.schema))
+    found = full_duplicates(more)
+    assert found.first() == (6, 4, 2)
+    keys = [part.split(")")[0] for part in _plan(found).split("hashpartitioning(")[1:]]
+    assert keys and not any("order_id" in k or "note" in k for k in keys)
+
+
 def test_dimensions_need_no_clean_orders(spark):
     inventory = spark.createDataFrame([("category", "Tas", None, None), ("category", "Buku", None, None)],
                                       "kind string, a string, b string, d date")

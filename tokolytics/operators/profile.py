@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,9 +33,19 @@ def column_profile(df: DataFrame) -> DataFrame:
                     F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")))
 
 
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of every row over all columns, NULL equal to NULL."""
+    # Hashes skip NULL values, so where they stand is hashed as well.
+    absent = F.concat(*[F.when(df[c].isNull(), "1").otherwise("0") for c in df.columns])
+    return [F.xxhash64(absent, *df.columns), F.xxhash64(*reversed(df.columns), absent)]
+
+
 def full_duplicates(df: DataFrame) -> DataFrame:
-    """Rows, distinct rows over every column (NULL equal to NULL), and their difference."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, distinct rows over every column (NULL equal to NULL), and their difference.
+
+    Rows are told apart by two 64-bit hashes, so none is moved as a whole.
+    """
+    per_row = df.groupBy(*_row_hashes(df)).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.sum("_n").cast("long").alias("total_rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
@@ -50,8 +60,5 @@ def content_digest(df: DataFrame) -> DataFrame:
     All columns count, NULL equals NULL.  The digest adds up two 64-bit hashes of every
     row, so rows need not be brought together to be compared.
     """
-    # Hashes skip NULL values, so where they stand is hashed as well.
-    absent = F.concat(*[F.when(df[c].isNull(), "1").otherwise("0") for c in df.columns])
-    hashes = [F.xxhash64(absent, *df.columns), F.xxhash64(*reversed(df.columns), absent)]
-    added = [F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("string") for h in hashes]
+    added = [F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("string") for h in _row_hashes(df)]
     return df.agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws("/", *added).alias("digest"))
