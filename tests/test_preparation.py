@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokolytics.operators.profile import full_duplicates
+from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
 
 
@@ -32,3 +33,14 @@ def test_dimensions_need_no_clean_orders(spark):
                                       "kind string, a string, b string, d date")
     model = OrderModel(lambda: pytest.fail("orders were cleaned"), None, inventory)
     assert sorted(r["category_name"] for r in model.dim_category.collect()) == ["Buku", "Tas"]
+
+
+def test_category_lists_are_split_once_each(spark):
+    lists = ["Tas, Buku", "Tas, Buku", "Buku,,Tas , Buku", None, ""]
+    orders = spark.createDataFrame([(text,) for text in lists], "product_categories string").selectExpr(
+        "*", *[f"cast(null as string) as {c}" for c in ("alasan_pembatalan", "provinsi", "kota_kabupaten", "opsi_pengiriman")])
+    found = value_inventory(orders, F.lit("s"), F.lit("m"), "method", F.lit(None).cast("date"))
+    assert sorted(r[0] for r in values(found, "category", "name").collect()) == ["Buku", "Tas"]
+    assert found.count() == 8
+    # Lists are split after the first removal of repeats.
+    assert "split(" not in _plan(found).split("Exchange")[-1]
