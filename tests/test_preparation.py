@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokolytics.operators.profile import full_duplicates
+from tokolytics.plans.clean import one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
 
@@ -20,6 +21,14 @@ def repeated(spark):
     return spark.createDataFrame(rows, "order_id string, note string")
 
 
+@pytest.mark.parametrize("fold", [one_per_order])
+def test_rows_are_not_gathered_before_the_shuffle(repeated, fold):
+    folded = fold(repeated)
+    _, before = _plan(folded).split("Exchange")
+    assert "Sort" not in before and "Aggregate" not in before
+    assert sorted(folded.collect()) == [("a", "x"), ("b", None), ("c", "")]
+
+
 def test_full_duplicates_move_no_texts(spark, repeated):
     more = repeated.union(spark.createDataFrame([(None, "b")], repeated.schema))
     found = full_duplicates(more)
