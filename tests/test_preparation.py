@@ -9,6 +9,7 @@ from tokolytics.operators.profile import full_duplicates
 from tokolytics.plans.clean import one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
+from tokolytics.streaming.order_stream import distinct_orders
 
 
 def _plan(df) -> str:
@@ -21,7 +22,7 @@ def repeated(spark):
     return spark.createDataFrame(rows, "order_id string, note string")
 
 
-@pytest.mark.parametrize("fold", [one_per_order])
+@pytest.mark.parametrize("fold", [one_per_order, distinct_orders])
 def test_rows_are_not_gathered_before_the_shuffle(repeated, fold):
     folded = fold(repeated)
     _, before = _plan(folded).split("Exchange")

@@ -37,13 +37,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def distinct_orders(rows: DataFrame) -> DataFrame:
+    """Rows without their copies; dealt out first, as a task would otherwise gather all rows of its files."""
+    return rows.repartition("order_id").distinct()
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, aliases: DataFrame, table_path: str) -> None:
     """Add the batch's new orders to the clean table at ``table_path``."""
     spark = batch.sparkSession
     # Both are kept for this batch only; counting them tells the planner their size.
     methods = payment_method_map(batch, aliases).persist()
     methods.count()
-    cleaned = clean_rows(batch, aliases, methods).distinct().persist()
+    cleaned = distinct_orders(clean_rows(batch, aliases, methods)).persist()
     cleaned.count()
     try:
         fresh = cleaned
