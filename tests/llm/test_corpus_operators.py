@@ -11,7 +11,7 @@ from made import SCHEMA, corpus, sentence
 from pyspark.sql import functions as F
 
 from tokolytics.llm import embeddings, mixing, quality, simhash, substring_dedup, url_filter
-from tokolytics.llm.components import components
+from tokolytics.llm.components import _to_smallest, components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +64,13 @@ def test_exploded_fingerprints_do_not_pass_through_the_driver(spark, exploded):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_do_not_pass_through_the_driver(spark, docs):
+    links = spark.range(1000).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+    for found in (_to_smallest(links), simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(docs):
     found = simhash.near_duplicates(docs).toPandas()
     assert len(found) == docs.count()

@@ -9,9 +9,12 @@ from tokolytics.session import materialize
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
-    """Replace each node's links (u, v) by links of its neighbours v to the smallest of u and them."""
+    """Replace each node's links (u, v) by links of its neighbours v to the smallest of u and them.
+
+    Both sides grow with the graph, so neither is sent through the driver.
+    """
     smallest = links.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return links.join(smallest, "u")
+    return links.hint("merge").join(smallest, "u")
 
 
 def components(links: DataFrame) -> DataFrame:

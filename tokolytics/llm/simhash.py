@@ -126,7 +126,7 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
     """
     members = materialize(_shared_keys(fingerprints), "fingerprint_index")
     few = members.where(F.col("size") <= large_bucket)
-    left = few.select("key", F.col("fingerprint").alias("a"))
+    left = few.select("key", F.col("fingerprint").alias("a")).hint("merge")
     right = few.select(F.col("key").alias("other_key"), F.col("fingerprint").alias("b"))
     a, b = F.col("a"), F.col("b")
     pairs = left.join(right, (F.col("key") == F.col("other_key")) & (a < b)
@@ -136,17 +136,21 @@ def close_fingerprints(fingerprints: DataFrame, large_bucket: int = LARGE_BUCKET
 
 
 def _grouped(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, fingerprint, component (its smallest fingerprint) and component_id."""
+    """Per row of ``docs``: doc_id, text_hash, fingerprint, component (its smallest fingerprint) and component_id.
+
+    Fingerprints and groups are as many as the documents and small on disk only, so all
+    joins shuffle them; Spark would send them through the driver.
+    """
     prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                                      simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = components(close_fingerprints(first.select("fingerprint")))
     grouped = materialize(
-        first.join(found, first["fingerprint"] == found["node"], "left")
+        first.hint("merge").join(found, first["fingerprint"] == found["node"], "left")
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "groups")
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
-    return prints.join(named, "fingerprint")
+    named = grouped.hint("merge").join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.hint("merge").join(named, "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -169,6 +173,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataF
     """
     row = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_text"))
     keep = _grouped(docs, shingle).groupBy("component").agg(F.min(row).alias("row")).select("row._kept_id", "row._kept_text")
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["_kept_id"]) & (F.xxhash64(docs["text"]) == keep["_kept_text"]),
+    kept = docs.hint("merge").join(keep, docs["doc_id"].eqNullSafe(keep["_kept_id"]) & (F.xxhash64(docs["text"]) == keep["_kept_text"]),
                      "left_semi")
     return kept.withColumn("_kept_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_kept_text"]).drop("_kept_text")
