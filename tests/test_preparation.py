@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokolytics.operators.profile import full_duplicates
-from tokolytics.plans.clean import one_per_order
+from tokolytics.plans.clean import clean_rows, one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
+from tokolytics.sources.exports import RAW_COLUMNS
 from tokolytics.streaming.order_stream import distinct_orders
 
 
@@ -54,3 +55,14 @@ def test_category_lists_are_split_once_each(spark):
     assert found.count() == 8
     # Lists are split after the first removal of repeats.
     assert "split(" not in _plan(found).split("Exchange")[-1]
+
+
+def test_texts_are_parsed_once_each(spark):
+    texts = {"status_pesanan": "Selesai", "total_pembayaran": "0", "waktu_pesanan_dibuat": "2024-03-01 04:20"}
+    orders = spark.createDataFrame([tuple(texts.get(c) for c in RAW_COLUMNS)], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    methods = spark.createDataFrame([], "_raw_method string, _method string")
+    rows = clean_rows(orders, None, methods)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd HH:mm") == 1
+    row = rows.first()
+    assert (row["total_pembayaran"], row["flag_selesai_bayar_nol"], str(row["order_date_clean"])) == (0.0, True, "2024-03-01")
