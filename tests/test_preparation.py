@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokolytics.operators.profile import full_duplicates
+from tokolytics.plans import context
 from tokolytics.plans.clean import clean_rows, one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
+from tokolytics.plans.pipeline import model_on_clean_table
 from tokolytics.sources.exports import RAW_COLUMNS
+from tokolytics.sources.tables import TableStore
 from tokolytics.streaming.order_stream import distinct_orders
 
 
@@ -66,3 +69,13 @@ def test_texts_are_parsed_once_each(spark):
     assert plan.count("yyyy-MM-dd HH:mm") == 1
     row = rows.first()
     assert (row["total_pembayaran"], row["flag_selesai_bayar_nol"], str(row["order_date_clean"])) == (0.0, True, "2024-03-01")
+
+
+def test_tables_are_built_on_one_copy_of_the_clean_orders(spark, data_root, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(context, "materialize", lambda df, name: written.append(name) or df)
+    data = context.OrderData(spark, f"{data_root}/sf0.001")
+    model = model_on_clean_table(data, TableStore(spark, scratch_dir))
+    assert "clean_orders" not in written and data.clean is model.clean
+    assert model.clean.inputFiles() and all(scratch_dir in f for f in model.clean.inputFiles())
+    assert model.clean.count() == data.raw.select("order_id").distinct().count()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
 from tokolytics.operators.profile import content_digest
+from tokolytics.plans.clean import one_per_order
 from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
@@ -68,8 +69,15 @@ def load_raw(data: OrderData, store: TableStore) -> DataFrame:
 
 
 def write_clean(data: OrderData, store: TableStore) -> DataFrame:
-    """Write the clean order table and return it as read back."""
-    return store.write(data.clean, "clean_orders")
+    """Write the clean order table and return it as read back.
+
+    Unless the orders were cleaned before, later jobs on ``data`` read this table too, so
+    it is not written a second time for them.
+    """
+    if "clean" in vars(data):
+        return store.write(data.clean, "clean_orders")
+    data.clean = store.write(one_per_order(data.rows), "clean_orders")
+    return data.clean
 
 
 def model_on_clean_table(data: OrderData, store: TableStore) -> OrderModel:
