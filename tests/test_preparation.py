@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tokolytics.operators.profile import full_duplicates
 from tokolytics.plans import context
+from tokolytics.plans import model as order_model
 from tokolytics.plans.clean import clean_rows, one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
@@ -79,3 +80,11 @@ def test_tables_are_built_on_one_copy_of_the_clean_orders(spark, data_root, scra
     assert "clean_orders" not in written and data.clean is model.clean
     assert model.clean.inputFiles() and all(scratch_dir in f for f in model.clean.inputFiles())
     assert model.clean.count() == data.raw.select("order_id").distinct().count()
+
+
+def test_distinct_values_are_gathered_once(spark, data_root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(order_model, "value_inventory", lambda *_: pytest.fail("values were gathered again"))
+    data = context.OrderData(spark, f"{data_root}/sf0.001")
+    model = model_on_clean_table(data, TableStore(spark, scratch_dir))
+    names = {r[0] for r in model.dim_status.select("status_pesanan").collect()}
+    assert names == {r[0] for r in data.clean.select("status_pesanan").where("status_pesanan is not null").distinct().collect()}

@@ -83,7 +83,7 @@ def write_clean(data: OrderData, store: TableStore) -> DataFrame:
 def model_on_clean_table(data: OrderData, store: TableStore) -> OrderModel:
     """A star-schema builder over the written clean table (lineage cut at the table)."""
     clean = write_clean(data, store)
-    return OrderModel(clean, data.rules)
+    return OrderModel(clean, data.rules, data.inventory)
 
 
 def write_model(model: OrderModel, store: TableStore) -> dict[str, DataFrame]:
