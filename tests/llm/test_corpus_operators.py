@@ -216,6 +216,23 @@ def test_quality_rejects_noise_and_keeps_the_rest(spark):
     assert quality.judge_quality(docs, labels.limit(0)).where("kept").count() == docs.count()
 
 
+def test_quality_learns_from_all_trusted_documents_but_those_for_thresholds(spark, monkeypatch):
+    learnt = []
+    train = quality.train
+
+    def watch(texts):
+        learnt.extend(r["text"] for r in texts.select("text").collect())
+        return train(texts)
+
+    monkeypatch.setattr(quality, "train", watch)
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('number ', id) as text", "'en' as lang")
+    docs = docs.union(docs.where("doc_id < 10"))
+    quality.judge_quality(docs, spark.range(10_000).selectExpr("id as doc_id", "1 as quality"))
+    unseen = spark.range(10_000).where(f"xxhash64(id) % {quality.UNSEEN} = 0").count()
+    assert len(set(learnt)) == len(learnt) == 10_000 - unseen
+    assert 4_500 < unseen < 5_500
+
+
 def test_quality_model_probabilities_sum_to_one(spark):
     table, unknown = quality.train(spark.createDataFrame([("ab abc. b ab",), ("cab ba",)], "text string"))
     letters = [p for g, p in zip(table["gram"].to_pylist(), table["p"].to_pylist()) if len(g) == 1 and p is not None]

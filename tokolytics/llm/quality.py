@@ -23,9 +23,7 @@ from tokolytics.operators.lookup import join_null_safe
 from tokolytics.session import materialize
 
 ORDER = 5
-# Trusted documents whose text the model learns from, at most; they bound its size.
-SAMPLE_DOCUMENTS = 4000
-# One in so many trusted documents at least is not learnt from: thresholds need text new to the model.
+# One in so many trusted documents is not learnt from: thresholds need text new to the model.
 UNSEEN = 2
 # Characters of typical text that every document is credited with, so that a few odd
 # words do not condemn a short one.
@@ -206,41 +204,29 @@ def surprise(docs: DataFrame, model: Surprise) -> Column:
     return score("text")
 
 
-def draw_texts(docs: DataFrame, ids: DataFrame, count: int, wanted: int) -> DataFrame:
-    """doc_id and text of the ``wanted`` documents with the smallest hashes of doc_id, out of ``count`` different ``ids``.
-
-    Only ids are put in order, and of these only the lowest hashes; the chosen ones are few,
-    so the texts are not moved to find them.  A doc_id that is repeated gives its first text.
-    """
-    # Far enough above the expected place of the last one wanted that none is missed.
-    share = min(1.0, (wanted + 8 * math.sqrt(wanted) + 20) / max(count, 1))
-    order = F.xxhash64("doc_id")
-    low = ids.where(order <= int(share * (2 ** 64 - 1)) - 2 ** 63) if share < 1 else ids
-    chosen = materialize(low.orderBy(order, "doc_id").limit(wanted), "sample_ids")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    return materialize(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "trusted_sample")
+def is_unseen(doc_id: Column) -> Column:
+    """Whether a trusted document sets thresholds instead of being learnt from; told by a hash of its doc_id."""
+    return F.xxhash64(doc_id) % UNSEEN == 0
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
-                  quantile: float = QUANTILE) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Per document: doc_id, lang, text_hash (XXH64 of the text), perplexity, threshold and kept.
 
-    Trusted are the documents that ``labels`` gives quality 1.  The model learns from at
-    most ``sample_documents`` of them, drawn by a hash of doc_id.  Perplexity is per
-    character.  Each language's threshold comes from the trusted documents that the
-    model has not learnt from; a language without any, NULL included, uses that of all
-    languages together.  A document whose perplexity does not exceed the threshold is
-    kept, so texts without words are kept, and so is everything if fewer than UNSEEN
-    documents are trusted.  Repeated rows stay.
+    Trusted are the documents that ``labels`` gives quality 1.  The model learns from all of
+    them but one in UNSEEN, from equal texts of one doc_id once.  Perplexity is per character.
+    Each language's threshold comes from all trusted documents that the model has not learnt
+    from; a language without any, NULL included, uses that of all languages together.  A
+    document whose perplexity does not exceed the threshold is kept, so texts without words
+    are kept, and so is everything if no trusted document is left for thresholds.  Repeated
+    rows stay.
     """
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    ids = docs.select("doc_id").join(trusted, "doc_id", "left_semi").distinct()
-    count = ids.count()
-    sample = draw_texts(docs, ids, count, min(sample_documents, count - count // UNSEEN))
-    model = Surprise(*train(sample))
+    trusted = materialize(labels.where("quality = 1").select("doc_id").distinct(), "trusted")
+    # Documents that cannot be learnt from are left out first, so that a join does not move their texts.
+    learnt = docs.where(~is_unseen(F.col("doc_id"))).select("doc_id", "text").join(trusted, "doc_id", "left_semi")
+    model = Surprise(*train(learnt.distinct()))
     scored = materialize(docs.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), surprise(docs, model).alias("s")).select(
         "doc_id", "lang", "text_hash", "s.nats", "s.characters"), "surprise")
-    known = scored.join(trusted, "doc_id", "left_semi").join(sample, "doc_id", "left_anti")
+    known = scored.where(is_unseen(F.col("doc_id"))).join(trusted, "doc_id", "left_semi")
     typical = known.agg(F.sum("nats") / F.sum("characters")).first()[0] or 0.0
     mean = (F.col("nats") + CREDIT * typical) / (F.col("characters") + CREDIT)
     # Too few documents do not reach up to the quantile; it is then read off an exponential tail.
