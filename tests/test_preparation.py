@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokolytics.operators.profile import full_duplicates
 from tokolytics.plans import context
 from tokolytics.plans import model as order_model
-from tokolytics.plans.clean import clean_rows, one_per_order
+from tokolytics.plans.clean import clean_rows, fold_repeated_orders, one_per_order
 from tokolytics.plans.inventory import value_inventory, values
 from tokolytics.plans.model import OrderModel
 from tokolytics.plans.pipeline import model_on_clean_table
@@ -35,6 +35,23 @@ def test_rows_are_not_gathered_before_the_shuffle(repeated, fold):
     assert sorted(folded.collect()) == [("a", "x"), ("b", None), ("c", "")]
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeated_orders_are_folded(spark, repeated, most):
+    more = repeated.union(spark.createDataFrame([(None, "n"), (None, "n"), ("d", "y")], repeated.schema))
+    found = fold_repeated_orders(more, most).collect()
+    assert sorted(found, key=str) == sorted([("a", "x"), ("b", None), ("c", ""), ("d", "y"), (None, "n")], key=str)
+
+
+def test_orders_that_occur_once_are_not_shuffled(spark, scratch_dir):
+    """Ten of a thousand orders occur twice; only their rows are written to the shuffle."""
+    once = spark.range(1000).selectExpr("cast(id as string) as order_id", "id as n")
+    once.union(once.where("n < 10")).write.parquet(f"{scratch_dir}/orders")
+    folded = fold_repeated_orders(spark.read.parquet(f"{scratch_dir}/orders"))
+    assert folded.count() == folded.select("order_id").distinct().count() == 1000
+    single, shuffled = _plan(folded).split("LeftAnti")
+    assert "hashpartitioning(order_id" not in single and "LeftSemi" in shuffled.split("hashpartitioning(order_id")[1]
+
+
 def test_full_duplicates_move_no_texts(spark, repeated):
     more = repeated.union(spark.createDataFrame([(None, "b")], repeated.schema))
     found = full_duplicates(more)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tokolytics.functions import labels as L
 from tokolytics.operators.profile import content_digest
-from tokolytics.plans.clean import one_per_order
 from tokolytics.plans.context import OrderData, order_data
 from tokolytics.plans.marts import MART_BUILDERS, MART_NAMES
 from tokolytics.plans.model import MODEL_TABLES, OrderModel
@@ -76,7 +75,7 @@ def write_clean(data: OrderData, store: TableStore) -> DataFrame:
     """
     if "clean" in vars(data):
         return store.write(data.clean, "clean_orders")
-    data.clean = store.write(one_per_order(data.rows), "clean_orders")
+    data.clean = store.write(data.orders, "clean_orders")
     return data.clean
 
 
