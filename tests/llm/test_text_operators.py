@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -146,6 +146,76 @@ def test_probabilities_of_known_and_unknown_words_sum_to_one(spark, docs):
     assert sum(10 ** s for s in ends.values()) + 10 ** scores[999] < 1.0
 
 
+def test_rare_words_are_contexts_of_their_own(spark):
+    """Of two rare words of one kind, each predicts the word that follows it and not the other's."""
+    words = [f"w{i}" for i in range(600)]
+    texts = [f"{words[i]} {words[i + 1]}" for i in range(0, 600, 2) for _ in range(3)]
+    texts += [f"{words[100]} {words[101]}", f"{words[100]} {words[201]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") >= 900).collect()}
+    assert len(scores) == 902 and scores[900] > scores[901] + 2
+
+
+def test_scores_agree_with_a_plain_sampler(spark):
+    """The mean probability of a text is that of a sampler which seats one customer at a time."""
+    rng = np.random.default_rng(5)
+    names = np.array([f"v{i}" for i in range(30)])
+    texts = [" ".join(names[np.minimum(rng.geometric(0.15, 12) - 1, 29)]) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") >= 120, turns=7).collect()}
+
+    frames = [["<begin>", *t.split(), "<end>"] for t in texts]
+    pairs = [(u, w) for t in frames[:120] for u, w in zip(t, t[1:])]
+    size = len({w for _, w in pairs}) + 1
+    # Restaurants: each word before, its kind (the beginning of a text has one of its own), and that of all words.
+    above = lambda room: "all" if room in ("first", "other") else None if room == "all" else "first" if room == "<begin>" else "other"
+    seats, guests, tables = defaultdict(list), Counter(), Counter()
+
+    def chance(room, word):
+        if room is None:
+            return 1 / size
+        own = seats[room, word]
+        return (sum(own) - 0.75 * len(own) + (1 + 0.75 * tables[room]) * chance(above(room), word)) / (1 + guests[room])
+
+    def add(room, word):
+        if room is None:
+            return
+        own = seats[room, word]
+        weights = np.array([n - 0.75 for n in own] + [(1 + 0.75 * tables[room]) * chance(above(room), word)])
+        at = rng.choice(len(weights), p=weights / weights.sum())
+        guests[room] += 1
+        if at < len(own):
+            own[at] += 1
+        else:
+            own.append(1)
+            tables[room] += 1
+            add(above(room), word)
+
+    def remove(room, word):
+        if room is None:
+            return
+        own = seats[room, word]
+        at = rng.choice(len(own), p=np.array(own) / sum(own))
+        own[at] -= 1
+        guests[room] -= 1
+        if not own[at]:
+            del own[at]
+            tables[room] -= 1
+            remove(above(room), word)
+
+    for u, w in pairs:
+        add(u, w)
+    means = np.zeros(30)
+    for turn in range(12):
+        for u, w in pairs:
+            remove(u, w)
+            add(u, w)
+        if turn >= 4:
+            means += [sum(math.log10(chance(u, w)) for u, w in zip(t, t[1:])) / 8 for t in frames[120:]]
+    found = np.array([scores[i] for i in range(120, 150)])
+    assert abs(np.mean(found / means) - 1) < 0.01 and np.abs(found / means - 1).max() < 0.05
+
+
 def test_ids_follow_the_tokenizer_with_its_defaults():
     """Special tokens, odd white space and words met again get the ids of a separately loaded tokenizer."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
